@@ -93,8 +93,8 @@ def clean_users(records: DataFrame) -> DataFrame:
     return df.select(*USER_COLUMNS)
 
 
-def clean_posts(records: DataFrame) -> DataFrame:
-    """Stored post rows from landed post records.
+def kept_posts(records: DataFrame) -> DataFrame:
+    """The landed post rows that cleaning keeps, still with the raw ``owner``.
 
     After the first copy per id is chosen: rows without an owner object are
     dropped (an owner with a NULL id stays, giving a NULL ``ownerId``), then rows
@@ -102,16 +102,23 @@ def clean_posts(records: DataFrame) -> DataFrame:
     """
     df = first_copy_per_id(records)
     df = require(df, "owner")
-    df = drop_negative(df, "likes")
-    df = extract_field(df, "owner", "id", "ownerId")
+    return drop_negative(df, "likes")
+
+
+def kept_comments(records: DataFrame) -> DataFrame:
+    """The landed comment rows that cleaning keeps, still with the raw ``owner``."""
+    return require(first_copy_per_id(records), "owner")
+
+
+def clean_posts(records: DataFrame) -> DataFrame:
+    """Stored post rows from landed post records."""
+    df = extract_field(kept_posts(records), "owner", "id", "ownerId")
     df = df.withColumn("publishDate", parse_timestamp(F.col("publishDate")))
     return df.select(*POST_COLUMNS)
 
 
 def clean_comments(records: DataFrame) -> DataFrame:
     """Stored comment rows from landed comment records."""
-    df = first_copy_per_id(records)
-    df = require(df, "owner")
-    df = extract_field(df, "owner", "id", "ownerId")
+    df = extract_field(kept_comments(records), "owner", "id", "ownerId")
     df = df.withColumn("publishDate", parse_timestamp(F.col("publishDate")))
     return df.select(*COMMENT_COLUMNS)

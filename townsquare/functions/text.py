@@ -51,12 +51,28 @@ def fold_text_py(value: str | None) -> str | None:
     return stripped.lower()
 
 
-@pandas_udf("string")
-def fold_accents(values: pd.Series) -> pd.Series:
-    """Case- and accent-insensitive key of a name (spaces still count).
+def _fold_udf():
+    # The batch function is built inside this factory so that it is shipped
+    # to the Python workers by value: executors need not have this package
+    # installed for the folding to run.
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
-    Spark has no built-in Unicode normalization, so this runs as an
-    Arrow-batched pandas UDF.  Callers apply it to already-aggregated
-    distinct names, never to every row.
-    """
-    return values.map(fold_text_py)
+        def one(value):
+            if value is None:
+                return None
+            decomposed = ud.normalize("NFD", value)
+            return "".join(ch for ch in decomposed if ud.category(ch) != "Mn").lower()
+
+        return values.map(one)
+
+    return pandas_udf(fold, "string")
+
+
+fold_accents = _fold_udf()
+fold_accents.__doc__ = """Case- and accent-insensitive key of a name (spaces still count).
+
+Spark has no built-in Unicode normalization, so this runs as an Arrow-batched
+pandas UDF.  Callers apply it to already-aggregated distinct names, never to
+every row.
+"""

@@ -49,29 +49,39 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("user_id")).union(edges.select(F.col("dst").alias("user_id"))).distinct()
 
 
-def _persist_round(df: DataFrame, round_no: int, every: int = 5) -> DataFrame:
-    """Cache a round's state; every few rounds cut its lineage with a reliable checkpoint."""
+def _materialize(df: DataFrame, round_no: int, every: int) -> DataFrame:
+    """Keep a round's state; every few rounds cut its lineage with a reliable checkpoint.
+
+    Between checkpoints the state is cached, so each round's plan refers to
+    the previous round once and stays small.
+    """
     if round_no % every == 0:
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     return df.cache()
 
 
-def author_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-                    max_rounds: int = 300) -> DataFrame:
+def author_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
+                    max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank of the commenter-to-author graph (power iteration).
 
     A walk leaves a node along an out-edge with probability proportional to
-    its weight; nodes without out-edges jump to any node uniformly.  Iteration
-    stops when the L1 change of a round, which bounds the remaining error up
-    to a factor ``damping / (1 - damping)``, is below ``tol / N``.  Each round
-    is one join of the edges with the ranks and one aggregation by target;
-    the mass of nodes without out-edges is a scalar aggregate of the ranks.
+    its weight; nodes without out-edges jump to any node uniformly.  Each
+    round is one join of the transition table with the ranks and one
+    aggregation by target; the mass held by nodes without out-edges and the
+    L1 change of the round come out of one small aggregate per round.
+
+    Power iteration contracts by ``damping`` per round, so the distance to the
+    fixed point is at most ``change * damping / (1 - damping)``.  Every rank is
+    at least ``(1 - damping) / N``; stopping when that bound falls below
+    ``rel_tol`` times the smallest possible rank keeps every rank within
+    ``rel_tol`` relative of the fixed point.
     """
+    spark = edges.sparkSession
     nodes = _nodes(edges).cache()
     n = nodes.count()
-    spark = edges.sparkSession
     if n == 0:
+        nodes.unpersist()
         return spark.createDataFrame([], "user_id string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = (
@@ -79,31 +89,38 @@ def author_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
         .cache()
     )
-    sinks = nodes.join(out_w.select(F.col("src").alias("user_id")), "user_id", "left_anti").cache()
-    ranks = nodes.select("user_id", F.lit(1.0 / n).alias("rank")).cache()
+    flagged = nodes.join(out_w.select(F.col("src").alias("user_id"), F.lit(False).alias("sink")),
+                         "user_id", "left").select("user_id", F.coalesce("sink", F.lit(True)).alias("sink"))
+    ranks = _materialize(flagged.withColumn("rank", F.lit(1.0 / n)), 0, 1)
+    sink_mass = ranks.filter("sink").agg(F.sum("rank")).first()[0] or 0.0
+    stop_below = rel_tol * (1 - damping) / n * (1 - damping) / damping
     for round_no in range(1, max_rounds + 1):
-        spread = (
+        inflow = (
             links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src", "inner")
             .groupBy(F.col("dst").alias("user_id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        sink_mass = ranks.join(sinks, "user_id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        base = (1 - damping) / n + damping * sink_mass / n
         updated = (
-            ranks.select("user_id", F.col("rank").alias("old"))
-            .join(spread, "user_id", "left")
-            .select("user_id", "old", (F.lit((1 - damping) / n)
-                                       + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + sink_mass / n)).alias("rank"))
+            ranks.join(inflow, "user_id", "left")
+            .select("user_id", "sink", F.col("rank").alias("old"),
+                    (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
         )
-        updated = _persist_round(updated, round_no)
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        updated = _materialize(updated, round_no, every=5)
+        change, sink_mass = updated.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks.unpersist()
-        ranks = updated.select("user_id", "rank")
-        if change < tol / n:
+        ranks = updated.select("user_id", "sink", "rank")
+        if change < stop_below:
             break
+    links.unpersist()
+    nodes.unpersist()
     return ranks.select("user_id", "rank")
 
 
-def interaction_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def interaction_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the undirected interaction graph.
 
     Uses the alternating large-star / small-star rounds of Kiveris et al.,
@@ -111,39 +128,50 @@ def interaction_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame
     links nodes to the smallest id of their neighbourhood, and the edge set
     converges to one star per component centred on its smallest id in a
     logarithmic number of rounds.  Each step is a grouped minimum and a join,
-    never a per-component collection.
+    never a per-component collection.  Edges are kept as (u, v) with u < v;
+    the rounds stop once every node is either a centre or a leaf of exactly
+    one centre.
     """
-    nodes = _nodes(edges).cache()
-    pairs = edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    spark = edges.sparkSession
+    nodes = _nodes(edges)
+    pairs = edges.filter(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
 
     def both_ways(e: DataFrame) -> DataFrame:
         return e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-    def star(e: DataFrame, large: bool) -> DataFrame:
+    def large_star(e: DataFrame) -> DataFrame:
+        # Each node's larger neighbours move to the smallest id of its closed neighbourhood.
         sym = both_ways(e)
-        pick = sym if large else sym.filter(F.col("v") < F.col("u"))
-        mins = pick.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        if large:
-            out = sym.filter(F.col("v") > F.col("u")).join(mins, "u", "inner").select("v", "m")
-        else:
-            near = sym.filter(F.col("v") < F.col("u")).join(mins, "u", "inner")
-            out = near.select("v", "m").union(mins.select(F.col("u").alias("v"), "m"))
-        return (
-            out.filter(F.col("v") != F.col("m"))
-            .select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v"))
-            .distinct()
-        )
-
-    current = pairs.cache()
-    for round_no in range(1, max_rounds + 1):
-        nxt = _persist_round(star(star(current, True), False), round_no, every=3)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        mins = sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
+        out = sym.filter(F.col("v") > F.col("u")).join(mins, "u", "inner").select("v", "m")
+        return out.filter(F.col("v") != F.col("m")).select(
+            F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v")).distinct()
+
+    def small_star(e: DataFrame) -> DataFrame:
+        # Each node and its smaller neighbours move to the smallest of them.
+        down = both_ways(e).filter(F.col("v") < F.col("u"))
+        mins = down.groupBy("u").agg(F.min("v").alias("m"))
+        out = down.join(mins, "u", "inner").select("v", "m").union(
+            mins.select(F.col("u").alias("v"), "m"))
+        return out.filter(F.col("v") != F.col("m")).select(
+            F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v")).distinct()
+
+    current = _materialize(pairs, 0, 1)
+    step = 0
+    for _ in range(max_rounds):
+        step += 1
+        current_next = _materialize(large_star(current), step, every=2)
         current.unpersist()
-        current = nxt
-        if changed == 0:
+        step += 1
+        current = _materialize(small_star(current_next), step, every=2)
+        current_next.unpersist()
+        leaves = current.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        shared_leaf = leaves.filter(F.col("c") > 1).limit(1).count()
+        chained = current.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").limit(1).count()
+        if shared_leaf == 0 and chained == 0:
             break
-    # Converged: every edge joins a node to its component's smallest id.
-    label = current.groupBy(F.col("v").alias("user_id")).agg(F.min("u").alias("component"))
+    label = current.select(F.col("v").alias("user_id"), F.col("u").alias("component"))
     labelled = nodes.join(label, "user_id", "left").select(
         "user_id", F.coalesce("component", "user_id").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -102,14 +102,14 @@ def tag_itemsets(posts: DataFrame, min_share: float = 0.01, max_size: int = 3) -
     generated from the short frequent part of each post, and a set is kept
     when its support reaches ``min_share`` of the posts with tags.  The
     frequent single tags are few (at most ``1 / min_share``), so the filter
-    joins against a small, bounded table.
+    is a semi join against a small, bounded table.
     """
     sets = tag_sets(posts, "id")
-    total = sets.agg(F.count(F.lit(1)).alias("t"))
-    threshold = F.col("t") * F.lit(min_share)
+    # Posts with tags, as a scalar subquery evaluated once per query.
+    threshold = sets.agg(F.count(F.lit(1))).scalar() * F.lit(min_share)
     ones = sets.select("id", F.explode("tag_set").alias("tag"))
     single_counts = ones.groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
-    frequent_singles = single_counts.join(F.broadcast(total), F.lit(True)).filter(
+    frequent_singles = single_counts.filter(
         F.col("support") >= threshold).select("tag", "support")
     kept = (
         ones.join(frequent_singles.select("tag"), "tag", "left_semi")
@@ -122,7 +122,7 @@ def tag_itemsets(posts: DataFrame, min_share: float = 0.01, max_size: int = 3) -
             .select(F.explode(_pairs(F.col("tag_set"))).alias("p"))
             .groupBy(F.array("p.a", "p.b").alias("items")).agg(F.count(F.lit(1)).alias("support"))
         )
-        levels.append(pairs.join(F.broadcast(total), F.lit(True)).filter(F.col("support") >= threshold)
+        levels.append(pairs.filter(F.col("support") >= threshold)
                       .select("items", F.lit(2).alias("size"), "support"))
     if max_size >= 3:
         triples = (
@@ -130,7 +130,7 @@ def tag_itemsets(posts: DataFrame, min_share: float = 0.01, max_size: int = 3) -
             .select(F.explode(_triples(F.col("tag_set"))).alias("items"))
             .groupBy("items").agg(F.count(F.lit(1)).alias("support"))
         )
-        levels.append(triples.join(F.broadcast(total), F.lit(True)).filter(F.col("support") >= threshold)
+        levels.append(triples.filter(F.col("support") >= threshold)
                       .select("items", F.lit(3).alias("size"), "support"))
     out = levels[0]
     for level in levels[1:]:

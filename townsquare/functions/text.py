@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def json_text(col: Column | str) -> Column:
@@ -66,7 +67,7 @@ def _fold_udf():
 
         return values.map(one)
 
-    return pandas_udf(fold, "string")
+    return pandas_udf(fold, StringType())
 
 
 fold_accents = _fold_udf()

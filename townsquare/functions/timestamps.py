@@ -84,3 +84,29 @@ def whole_minutes_between(start: Column, end: Column) -> Column:
         + F.extract(F.lit("HOUR"), gap).cast("bigint") * 60
         + F.extract(F.lit("MINUTE"), gap).cast("bigint")
     )
+
+
+def parse_timestamp_sql(column: str) -> str:
+    """The date-text rule above as a DuckDB SQL expression over ``column``.
+
+    Used by the reference SQL that tests compare the Spark jobs with.
+    """
+    t = column
+    return f"""(CASE
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:[0-5]\\d:[0-5]\\d\\.\\d{{3}}Z')
+          THEN try_strptime(substr({t}, 1, 19), '%Y-%m-%dT%H:%M:%S')
+               + CASE WHEN CAST(substr({t}, 21, 3) AS INTEGER) >= 500 THEN INTERVAL 1 SECOND
+                      ELSE INTERVAL 0 SECOND END
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:[0-5]\\d:[0-5]\\d')
+          THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:[0-5]\\d:[0-5]\\d[+-](0\\d|1[0-8]):[0-5]\\d')
+          THEN try_strptime(substr({t}, 1, 19), '%Y-%m-%dT%H:%M:%S')
+               - (CASE WHEN substr({t}, 20, 1) = '-' THEN -1 ELSE 1 END)
+                 * (CAST(substr({t}, 21, 2) AS INTEGER) * 3600 + CAST(substr({t}, 24, 2) AS INTEGER) * 60)
+                 * INTERVAL 1 SECOND
+      END)"""
+
+
+def whole_minutes_sql(start: str, end: str) -> str:
+    """DuckDB SQL for :func:`whole_minutes_between`: ``end - start`` in whole minutes toward zero."""
+    return f"CAST(trunc((epoch({end}) - epoch({start})) / 60.0) AS BIGINT)"

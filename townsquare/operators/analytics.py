@@ -26,7 +26,8 @@ from townsquare.functions.text import (
     normalize_tag,
     strip_json_chars,
 )
-from townsquare.functions.timestamps import whole_minutes_between
+from townsquare.functions.timestamps import whole_minutes_between, whole_minutes_sql
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 
 
 def daily_new_users(users: DataFrame) -> DataFrame:
@@ -206,3 +207,77 @@ def top_tags(posts: DataFrame, k: int = 10) -> DataFrame:
 def tags_json_text(posts: DataFrame) -> DataFrame:
     """Each post's tags as JSON text, the form a relational export stores."""
     return posts.select("id", json_text(F.col("tags")).alias("tags_json"))
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+DAILY_NEW_USERS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT CAST(registerDate AS DATE) AS date_added, count(*) AS new_users
+FROM clean_users GROUP BY 1
+"""
+
+AVG_COMMENT_GAP_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT round(avg({whole_minutes_sql('c.publishDate', 'u.registerDate')}), 4) AS avg_minutes
+FROM clean_comments c JOIN clean_users u ON c.ownerId = u.id
+WHERE c.publishDate IS NOT NULL AND u.registerDate IS NOT NULL
+"""
+
+AVG_TIME_TO_FIRST_COMMENT_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+firsts AS (SELECT ownerId, min(publishDate) AS first_at FROM clean_comments
+           WHERE publishDate IS NOT NULL GROUP BY ownerId)
+SELECT round(avg({whole_minutes_sql('u.registerDate', 'f.first_at')}), 4) AS avg_minutes
+FROM firsts f JOIN clean_users u ON f.ownerId = u.id
+WHERE u.registerDate IS NOT NULL
+"""
+
+CITY_DAILY_POSTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+spelled AS (SELECT u.loc_city AS spelling, lower(strip_accents(u.loc_city)) AS city_key,
+                   CAST(p.publishDate AS DATE) AS day
+            FROM clean_posts p JOIN clean_users u ON p.ownerId = u.id),
+labels AS (SELECT city_key, min(spelling COLLATE "binary") AS city FROM spelled GROUP BY city_key)
+SELECT l.city, s.day, count(*) AS posts
+FROM spelled s JOIN labels l ON s.city_key IS NOT DISTINCT FROM l.city_key
+GROUP BY s.city_key, l.city, s.day
+"""
+
+CITY_PEAK_DAILY_POSTS_SQL = f"""
+WITH daily AS ({CITY_DAILY_POSTS_SQL})
+SELECT city, max(posts) AS peak_posts FROM daily GROUP BY city
+ORDER BY peak_posts DESC, city ASC NULLS FIRST
+"""
+
+_SLOT_TEXT = "replace(replace(replace(coalesce(to_json(tags), 'null'), '\"', ''), '[', ''), ']', '')"
+
+TAG_FREQUENCY_SLOTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+s AS (SELECT {_SLOT_TEXT} AS s FROM clean_posts),
+slots AS (
+  SELECT trim(split_part(s, ',', 1)) AS slot FROM s
+  UNION ALL
+  SELECT trim(CASE WHEN strpos(s, ',') = 0 THEN s ELSE split_part(s, ',', 2) END) FROM s
+  UNION ALL
+  SELECT trim(CASE WHEN strpos(s, ',') = 0 THEN s ELSE split_part(s, ',', -1) END) FROM s)
+SELECT lower(slot) AS tag, count(*) AS cnt FROM slots GROUP BY 1 ORDER BY cnt DESC, tag
+"""
+
+TAG_FREQUENCY_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+t AS (SELECT lower(trim(unnest(tags))) AS tag FROM clean_posts)
+SELECT tag, count(*) AS cnt FROM t WHERE tag IS NOT NULL AND tag <> ''
+GROUP BY tag ORDER BY cnt DESC, tag
+"""
+
+TOP_TAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS rank, tag, cnt
+FROM ({TAG_FREQUENCY_SLOTS_SQL}) ORDER BY cnt DESC, tag LIMIT 10
+"""
+
+TAGS_JSON_TEXT_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT id, coalesce(CAST(to_json(tags) AS VARCHAR), 'null') AS tags_json FROM clean_posts
+"""

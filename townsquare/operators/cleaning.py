@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townsquare.functions.timestamps import parse_timestamp
+from townsquare.functions.timestamps import parse_timestamp, parse_timestamp_sql
 
 USER_DATE_COLUMNS = ("dateOfBirth", "registerDate", "updatedDate")
 LOCATION_FIELDS = ("street", "city", "state", "country", "timezone")
@@ -122,3 +122,34 @@ def clean_comments(records: DataFrame) -> DataFrame:
     df = extract_field(kept_comments(records), "owner", "id", "ownerId")
     df = df.withColumn("publishDate", parse_timestamp(F.col("publishDate")))
     return df.select(*COMMENT_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what each cleaning job returns; the tests compare the jobs with it.
+_P = parse_timestamp_sql
+
+CLEAN_USERS_SQL = f"""
+SELECT id, title, firstName, lastName, email, picture,
+       {_P('dateOfBirth')} AS dateOfBirth, {_P('registerDate')} AS registerDate,
+       {_P('updatedDate')} AS updatedDate,
+       location.street AS loc_street, location.city AS loc_city, location.state AS loc_state,
+       location.country AS loc_country, location.timezone AS loc_timezone, phone
+FROM (SELECT * FROM user_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+WHERE id IS NOT NULL
+"""
+
+CLEAN_POSTS_SQL = f"""
+SELECT id, owner.id AS ownerId, likes, tags, text, image, link, {_P('publishDate')} AS publishDate
+FROM (SELECT * FROM post_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+WHERE id IS NOT NULL AND owner IS NOT NULL AND (likes IS NULL OR likes >= 0)
+"""
+
+CLEAN_COMMENTS_SQL = f"""
+SELECT id, message, post, owner.id AS ownerId, {_P('publishDate')} AS publishDate
+FROM (SELECT * FROM comment_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+WHERE id IS NOT NULL AND owner IS NOT NULL
+"""
+
+CLEAN_TABLES_SQL = f"""clean_users AS ({CLEAN_USERS_SQL}),
+clean_posts AS ({CLEAN_POSTS_SQL}),
+clean_comments AS ({CLEAN_COMMENTS_SQL})"""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townsquare.functions.timestamps import whole_minutes_between
+from townsquare.functions.timestamps import whole_minutes_between, whole_minutes_sql
 from townsquare.operators.analytics import exact_mean, top_k
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 
 
 def comments_per_post(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -169,3 +170,93 @@ def post_likes_rank_daily(posts: DataFrame, k: int = 3) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("day", "rank", "post_id", "likes")
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+COMMENTS_PER_POST_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+n AS (SELECT post, count(*) AS c FROM clean_comments GROUP BY post)
+SELECT p.id AS post_id, coalesce(n.c, 0) AS comments
+FROM clean_posts p LEFT JOIN n ON n.post = p.id
+"""
+
+TOP_COMMENTED_POSTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+n AS (SELECT post, count(*) AS c FROM clean_comments GROUP BY post),
+cp AS (SELECT p.id AS post_id, p.ownerId AS owner_id, coalesce(n.c, 0) AS comments
+       FROM clean_posts p LEFT JOIN n ON n.post = p.id)
+SELECT CAST(row_number() OVER (ORDER BY comments DESC, post_id) AS INTEGER) AS rank,
+       post_id, owner_id, comments
+FROM cp ORDER BY comments DESC, post_id LIMIT 10
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+p AS (SELECT ownerId, count(*) AS posts, coalesce(sum(likes), 0) AS likes,
+             min(publishDate) AS f, max(publishDate) AS l FROM clean_posts GROUP BY ownerId),
+c AS (SELECT ownerId, count(*) AS comments, min(publishDate) AS f, max(publishDate) AS l
+      FROM clean_comments GROUP BY ownerId)
+SELECT u.id AS user_id, coalesce(p.posts, 0) AS posts, coalesce(c.comments, 0) AS comments,
+       CAST(coalesce(p.likes, 0) AS BIGINT) AS likes,
+       CASE WHEN p.f IS NULL THEN c.f WHEN c.f IS NULL THEN p.f ELSE least(p.f, c.f) END AS first_activity,
+       CASE WHEN p.l IS NULL THEN c.l WHEN c.l IS NULL THEN p.l ELSE greatest(p.l, c.l) END AS last_activity
+FROM clean_users u LEFT JOIN p ON p.ownerId = u.id LEFT JOIN c ON c.ownerId = u.id
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+a AS (SELECT CAST(publishDate AS DATE) AS day, ownerId, 'post' AS kind FROM clean_posts
+      WHERE ownerId IS NOT NULL AND publishDate IS NOT NULL
+      UNION ALL
+      SELECT CAST(publishDate AS DATE), ownerId, 'comment' FROM clean_comments
+      WHERE ownerId IS NOT NULL AND publishDate IS NOT NULL)
+SELECT day, count(DISTINCT ownerId) AS active_users,
+       count(DISTINCT ownerId) FILTER (WHERE kind = 'post') AS posters,
+       count(DISTINCT ownerId) FILTER (WHERE kind = 'comment') AS commenters
+FROM a GROUP BY day
+"""
+
+HOURLY_ACTIVITY_HEATMAP_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+a AS (SELECT 'post' AS kind, publishDate AS t FROM clean_posts WHERE publishDate IS NOT NULL
+      UNION ALL
+      SELECT 'comment', publishDate FROM clean_comments WHERE publishDate IS NOT NULL)
+SELECT kind, CAST(isodow(t) AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, count(*) AS n
+FROM a GROUP BY ALL
+"""
+
+POST_FIRST_RESPONSE_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+f AS (SELECT post, min(publishDate) AS first_at FROM clean_comments
+      WHERE publishDate IS NOT NULL GROUP BY post)
+SELECT p.id AS post_id, f.first_at AS first_comment_at,
+       {whole_minutes_sql('p.publishDate', 'f.first_at')} AS minutes
+FROM clean_posts p JOIN f ON f.post = p.id
+"""
+
+TIME_TO_FIRST_POST_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+f AS (SELECT ownerId, min(publishDate) AS first_at FROM clean_posts
+      WHERE publishDate IS NOT NULL GROUP BY ownerId),
+m AS (SELECT {whole_minutes_sql('u.registerDate', 'f.first_at')} AS minutes
+      FROM clean_users u JOIN f ON f.ownerId = u.id WHERE u.registerDate IS NOT NULL)
+SELECT count(*) AS users, round(avg(minutes), 4) AS avg_minutes FROM m
+"""
+
+REGISTRATION_CUMULATIVE_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+d AS (SELECT CAST(registerDate AS DATE) AS day, count(*) AS new_users FROM clean_users
+      WHERE registerDate IS NOT NULL GROUP BY 1)
+SELECT day, new_users, CAST(sum(new_users) OVER (ORDER BY day) AS BIGINT) AS total_users FROM d
+"""
+
+POST_LIKES_RANK_DAILY_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+r AS (SELECT CAST(publishDate AS DATE) AS day,
+             row_number() OVER (PARTITION BY CAST(publishDate AS DATE) ORDER BY likes DESC, id) AS rank,
+             id AS post_id, likes
+      FROM clean_posts WHERE likes IS NOT NULL AND publishDate IS NOT NULL)
+SELECT day, CAST(rank AS INTEGER) AS rank, post_id, likes FROM r WHERE rank <= 3
+"""

@@ -14,7 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townsquare.functions.timestamps import is_unparsable, parse_timestamp, whole_minutes_between
+from townsquare.functions.timestamps import (
+    is_unparsable,
+    parse_timestamp,
+    parse_timestamp_sql,
+    whole_minutes_between,
+    whole_minutes_sql,
+)
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 
 # Declared stored column limits: text columns and their maximum length in characters.
 USER_TEXT_LIMITS = {"id": 255, "title": 255, "firstName": 255, "lastName": 255, "email": 500, "picture": 500}
@@ -246,3 +253,104 @@ def late_arrivals(records: DataFrame, allowance_minutes: int = 60) -> DataFrame:
         .select("seq", "id", "publish_date", "high_mark",
                 whole_minutes_between(F.col("publish_date"), F.col("high_mark")).alias("lateness_minutes"))
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the checks above return; the tests compare the jobs with it.
+
+_RECORD_TABLES = ("user_records", "post_records", "comment_records")
+
+PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, id, count(*) AS n,
+        CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS reason
+        FROM {t} GROUP BY id HAVING id IS NULL OR count(*) > 1"""
+    for t in _RECORD_TABLES
+)
+
+OWNER_FOREIGN_KEY_CHECK_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT 'posts' AS table_name, id, ownerId AS owner_id FROM clean_posts
+WHERE ownerId IS NOT NULL AND ownerId NOT IN (SELECT id FROM clean_users)
+UNION ALL
+SELECT 'comments', id, ownerId FROM clean_comments
+WHERE ownerId IS NOT NULL AND ownerId NOT IN (SELECT id FROM clean_users)
+"""
+
+ORPHAN_COMMENT_POSTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT id, post FROM clean_comments
+WHERE post IS NOT NULL AND post NOT IN (SELECT id FROM clean_posts)
+"""
+
+_LIMIT_CHECKS = (
+    [("users", "clean_users", c, n) for c, n in USER_TEXT_LIMITS.items()]
+    + [("posts", "clean_posts", c, n) for c, n in POST_TEXT_LIMITS.items()]
+    + [("comments", "clean_comments", c, n) for c, n in COMMENT_TEXT_LIMITS.items()]
+)
+
+CONFORM_VIOLATIONS_SQL = f"WITH {CLEAN_TABLES_SQL}\n" + " UNION ALL ".join(
+    [f"""SELECT '{t}' AS table_name, id, '{c}' AS column_name, 'too_long' AS problem,
+         CAST(length({c}) AS INTEGER) AS value_length FROM {src} WHERE length({c}) > {n}"""
+     for t, src, c, n in _LIMIT_CHECKS]
+    + [f"""SELECT 'posts', id, 'likes', 'out_of_range', CAST(NULL AS INTEGER) FROM clean_posts
+         WHERE likes < {INT32_MIN} OR likes > {INT32_MAX}"""]
+)
+
+TIMESTAMP_PARSE_REJECTS_SQL = " UNION ".join(
+    f"""SELECT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS value FROM {t}
+        WHERE {c} IS NOT NULL AND {parse_timestamp_sql(c)} IS NULL"""
+    for t, cols in RECORD_DATE_COLUMNS.items() for c in cols
+)
+
+# Top-level columns of the landed record tables.
+RECORD_COLUMNS = {
+    "user_records": ("seq", "fetched_at", "id", "title", "firstName", "lastName", "email", "picture",
+                     "dateOfBirth", "registerDate", "updatedDate", "location", "phone"),
+    "post_records": ("seq", "fetched_at", "id", "owner", "likes", "tags", "text", "image", "link",
+                     "publishDate"),
+    "comment_records": ("seq", "fetched_at", "id", "message", "owner", "post", "publishDate"),
+}
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+        count(*) FILTER (WHERE "{c}" IS NULL) AS nulls FROM {t}"""
+    for t, cols in RECORD_COLUMNS.items() for c in cols
+)
+
+COPY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, c.id, c.copies, v.versions, c.first_seq
+        FROM (SELECT id, count(*) AS copies, min(seq) AS first_seq FROM {t}
+              WHERE id IS NOT NULL GROUP BY id) c
+        JOIN (SELECT id, count(*) AS versions
+              FROM (SELECT DISTINCT * EXCLUDE (seq, fetched_at) FROM {t} WHERE id IS NOT NULL)
+              GROUP BY id) v ON c.id = v.id
+        WHERE v.versions >= 2"""
+    for t in _RECORD_TABLES
+)
+
+OWNER_SNAPSHOT_MISMATCH_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+kept AS (
+  SELECT 'posts' AS table_name, id, owner FROM
+    (SELECT * FROM post_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+  WHERE id IS NOT NULL AND owner IS NOT NULL AND (likes IS NULL OR likes >= 0)
+  UNION ALL
+  SELECT 'comments', id, owner FROM
+    (SELECT * FROM comment_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+  WHERE id IS NOT NULL AND owner IS NOT NULL)
+SELECT k.table_name, k.id, k.owner.id AS owner_id, k.owner.firstName AS embedded_first,
+       k.owner.lastName AS embedded_last, u.firstName AS user_first, u.lastName AS user_last
+FROM kept k JOIN clean_users u ON k.owner.id = u.id
+WHERE k.owner.firstName IS DISTINCT FROM u.firstName OR k.owner.lastName IS DISTINCT FROM u.lastName
+"""
+
+EARLY_COMMENTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT c.id, 'before_post' AS reason, {whole_minutes_sql('c.publishDate', 'p.publishDate')} AS minutes_early
+FROM clean_comments c JOIN clean_posts p ON c.post = p.id
+WHERE c.publishDate < p.publishDate
+UNION ALL
+SELECT c.id, 'before_registration', {whole_minutes_sql('c.publishDate', 'u.registerDate')}
+FROM clean_comments c JOIN clean_users u ON c.ownerId = u.id
+WHERE c.publishDate < u.registerDate
+"""

@@ -22,6 +22,7 @@ from townsquare.operators import (
     tags,
 )
 from townsquare.operators import cleaning
+from townsquare.plans import refresh
 from townsquare.sources import pages
 from townsquare.sources import tables as t
 
@@ -202,6 +203,30 @@ def resume_point(spark: SparkSession, d: str) -> DataFrame:
 
 # Landed list pages ------------------------------------------------------------------
 
+def decode_list_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Decoded comment records of the landed list pages, stored as a table and read back."""
+    return refresh.land_list_pages(spark, d)
+
+
+def sync_change_summary(spark: SparkSession, d: str) -> DataFrame:
+    decoded = pages.decode_list_pages(t.list_pages(spark, d), strict=False, keep_order_columns=True)
+    return refresh.sync_change_summary(t.clean_comments(spark, d), decoded)
+
+
+# Published tables -------------------------------------------------------------------
+
+def full_refresh(spark: SparkSession, d: str) -> DataFrame:
+    return refresh.full_refresh(spark, d)
+
+
+def merge_synced_comments(spark: SparkSession, d: str) -> DataFrame:
+    return refresh.merge_synced_comments(spark, d)
+
+
+def comments_monthly_export(spark: SparkSession, d: str) -> DataFrame:
+    return refresh.comments_monthly_export(spark, d)
+
+
 def landing_page_audit(spark: SparkSession, d: str) -> DataFrame:
     return pages.landing_page_audit(t.list_pages(spark, d))
 

@@ -8,6 +8,8 @@ is collected; the caller decides whether to show, write or count it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townsquare.operators import (
@@ -23,7 +25,9 @@ from townsquare.operators import (
 )
 from townsquare.operators import cleaning
 from townsquare.plans import refresh
+from townsquare.session import scratch_path
 from townsquare.sources import pages
+from townsquare.streaming import jobs as stream_jobs
 from townsquare.sources import tables as t
 
 
@@ -328,3 +332,49 @@ def author_pagerank(spark: SparkSession, d: str) -> DataFrame:
 
 def interaction_components(spark: SparkSession, d: str) -> DataFrame:
     return graph.interaction_components(interaction_edges(spark, d))
+
+
+# Streams ---------------------------------------------------------------------------
+# Each call replays the landed table as a stream into a fresh run folder under
+# the shared checkpoint folder, runs it to the end and reads the output back.
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch_path(spark, f"streams/{name}-{uuid.uuid4().hex}")
+    return f"{run}/output", f"{run}/checkpoint"
+
+
+def _landed_stream(spark: SparkSession, d: str, table: str) -> DataFrame:
+    return stream_jobs.record_stream(spark, d, t.read_table(spark, d, table).schema, f"{table}.parquet")
+
+
+def stream_dedup_comments(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "dedup_comments")
+    records = _landed_stream(spark, d, t.COMMENT_RECORDS)
+    stream_jobs.dedup_comments(records, output, checkpoint).awaitTermination()
+    return spark.read.schema(records.schema).parquet(output)
+
+
+def stream_comment_counts_per_post(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "comment_counts_per_post")
+    stream_jobs.comment_counts_per_post(
+        _landed_stream(spark, d, t.COMMENT_RECORDS), output, checkpoint).awaitTermination()
+    return spark.read.parquet(output).select("post", "comments", "first_seen")
+
+
+def stream_daily_new_users(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "daily_new_users")
+    stream_jobs.daily_new_users(_landed_stream(spark, d, t.USER_RECORDS), output, checkpoint).awaitTermination()
+    return spark.read.parquet(output).select("date_added", "new_users")
+
+
+def stream_hourly_comments_watermark(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "hourly_comments")
+    stream_jobs.hourly_comments(
+        _landed_stream(spark, d, t.COMMENT_RECORDS), output, checkpoint).awaitTermination()
+    return spark.read.parquet(output).select("hour_start", "hour_end", "comments")
+
+
+def stream_page_ingest(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "page_ingest")
+    stream_jobs.page_ingest(_landed_stream(spark, d, t.LIST_PAGES), output, checkpoint).awaitTermination()
+    return spark.read.parquet(output).select(*pages.DECODED_COLUMNS)

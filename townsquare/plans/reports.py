@@ -19,6 +19,7 @@ from townsquare.operators import (
     graph,
     integrity,
     messages,
+    models,
     people,
     requests,
     tags,
@@ -378,3 +379,21 @@ def stream_page_ingest(spark: SparkSession, d: str) -> DataFrame:
     output, checkpoint = _stream_run(spark, "page_ingest")
     stream_jobs.page_ingest(_landed_stream(spark, d, t.LIST_PAGES), output, checkpoint).awaitTermination()
     return spark.read.parquet(output).select(*pages.DECODED_COLUMNS)
+
+
+# Learned reports ---------------------------------------------------------------------
+
+def likes_model(spark: SparkSession, d: str) -> DataFrame:
+    return models.likes_model(t.clean_posts(spark, d), t.clean_users(spark, d))
+
+
+def tag_suggestions(spark: SparkSession, d: str) -> DataFrame:
+    return models.tag_suggestions(t.clean_posts(spark, d))
+
+
+def post_topic_clusters(spark: SparkSession, d: str) -> DataFrame:
+    return models.post_topic_clusters(t.clean_posts(spark, d))
+
+
+def comment_volume_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return models.comment_volume_forecast(t.clean_comments(spark, d))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 from townsquare.operators.analytics import with_folded_key
 
 # Age bands at registration: (label, lowest age, highest age or None).
@@ -120,3 +121,64 @@ def retention_cohorts(users: DataFrame, posts: DataFrame, comments: DataFrame) -
         .join(sizes, "cohort_month", "inner")
         .select("cohort_month", "months_since", "active_users", "cohort_size")
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+# DuckDB's strip_accents stands in for the decomposition-based folding.
+
+POSSIBLE_DUPLICATE_USERS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+e AS (SELECT id, lower(trim(email, ' \t\n\r\f\v')) AS email FROM clean_users)
+SELECT a.id AS id_a, b.id AS id_b, a.email FROM e a JOIN e b ON a.email = b.email AND a.id < b.id
+WHERE a.email IS NOT NULL AND a.email <> ''
+"""
+
+INVALID_EMAILS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT id, email, CASE WHEN regexp_matches(email, '\\s') THEN 'whitespace'
+                       WHEN length(email) - length(replace(email, '@', '')) <> 1 THEN 'at_sign'
+                       ELSE 'shape' END AS reason
+FROM clean_users
+WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[^\\s@]+@[^\\s@.]+(\\.[^\\s@.]+)+')
+"""
+
+USERS_BY_COUNTRY_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+u AS (SELECT loc_country, lower(strip_accents(loc_country)) AS ck, lower(strip_accents(loc_city)) AS city_key
+      FROM clean_users)
+SELECT min(loc_country COLLATE "binary") AS country, count(*) AS users, count(DISTINCT city_key) AS cities
+FROM u GROUP BY ck
+"""
+
+CITY_NAME_VARIANTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+u AS (SELECT loc_city, lower(strip_accents(loc_city)) AS ck FROM clean_users WHERE loc_city IS NOT NULL)
+SELECT min(loc_city COLLATE "binary") AS city, list_sort(list_distinct(list(loc_city))) AS variants,
+       count(*) AS users
+FROM u GROUP BY ck HAVING count(DISTINCT loc_city) >= 2
+"""
+
+USER_AGE_BANDS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+a AS (SELECT date_sub('year', CAST(dateOfBirth AS DATE), CAST(registerDate AS DATE)) AS age FROM clean_users)
+SELECT CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age < 18 THEN 'under_18'
+            WHEN age < 25 THEN '18_24' WHEN age < 35 THEN '25_34' WHEN age < 45 THEN '35_44'
+            WHEN age < 55 THEN '45_54' WHEN age < 65 THEN '55_64' ELSE '65_plus' END AS band,
+       count(*) AS users
+FROM a GROUP BY 1
+"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+c AS (SELECT id, CAST(date_trunc('month', registerDate) AS DATE) AS cohort_month FROM clean_users
+      WHERE registerDate IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+act AS (SELECT DISTINCT ownerId, CAST(date_trunc('month', publishDate) AS DATE) AS m FROM
+        (SELECT ownerId, publishDate FROM clean_posts UNION ALL SELECT ownerId, publishDate FROM clean_comments)
+        WHERE publishDate IS NOT NULL AND ownerId IS NOT NULL),
+r AS (SELECT c.cohort_month, CAST(date_sub('month', c.cohort_month, act.m) AS INTEGER) AS months_since,
+             count(DISTINCT c.id) AS active_users
+      FROM c JOIN act ON act.ownerId = c.id WHERE act.m >= c.cohort_month GROUP BY 1, 2)
+SELECT r.cohort_month, r.months_since, r.active_users, s.cohort_size FROM r JOIN sizes s USING (cohort_month)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 from townsquare.operators.analytics import tag_occurrences
 
 
@@ -173,3 +174,41 @@ def frequent_tags_monthly(posts: DataFrame, min_share_pct: int = 2) -> DataFrame
         .filter(F.col("cnt") * 100 >= F.col("m") * min_share_pct)
         .select("month", "tag", "cnt")
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+_TAG_ROWS_SQL = """tag_rows AS (
+  SELECT id, likes, publishDate, tag FROM (
+    SELECT id, likes, publishDate, lower(trim(unnest(tags))) AS tag FROM clean_posts)
+  WHERE tag IS NOT NULL AND tag <> '')"""
+
+TAG_DAILY_COUNTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}, {_TAG_ROWS_SQL}
+SELECT CAST(publishDate AS DATE) AS day, tag, count(*) AS cnt FROM tag_rows
+WHERE publishDate IS NOT NULL GROUP BY 1, 2
+"""
+
+TRENDING_TAGS_7D_SQL = f"""
+WITH daily AS ({TAG_DAILY_COUNTS_SQL}),
+{CLEAN_TABLES_SQL},
+days AS (SELECT DISTINCT CAST(publishDate AS DATE) AS day FROM clean_posts WHERE publishDate IS NOT NULL),
+w AS (SELECT days.day, daily.tag, sum(daily.cnt) AS cnt_7d FROM days JOIN daily
+      ON daily.day BETWEEN days.day - INTERVAL 6 DAY AND days.day GROUP BY 1, 2),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY cnt_7d DESC, tag) AS rank, tag, cnt_7d FROM w)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, CAST(cnt_7d AS BIGINT) AS cnt_7d FROM r WHERE rank <= 5
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH {CLEAN_TABLES_SQL}, {_TAG_ROWS_SQL},
+s AS (SELECT DISTINCT id, tag FROM tag_rows)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts FROM s a JOIN s b ON a.id = b.id AND a.tag < b.tag
+GROUP BY 1, 2
+"""
+
+AVG_LIKES_BY_TAG_SQL = f"""
+WITH {CLEAN_TABLES_SQL}, {_TAG_ROWS_SQL},
+s AS (SELECT DISTINCT id, likes, tag FROM tag_rows)
+SELECT tag, count(*) AS posts, count(likes) AS liked_posts, avg(likes) AS avg_likes FROM s GROUP BY tag
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
 from townsquare.session import checkpoint_dir
 
 
@@ -176,3 +177,22 @@ def interaction_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame
         "user_id", F.coalesce("component", "user_id").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component", "inner").select("user_id", "component", "size")
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+INTERACTION_EDGES_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT c.ownerId AS src, p.ownerId AS dst, count(*) AS weight,
+       min(c.publishDate) AS first_at, max(c.publishDate) AS last_at
+FROM clean_comments c JOIN clean_posts p ON c.post = p.id
+WHERE c.ownerId IS NOT NULL AND p.ownerId IS NOT NULL AND c.ownerId <> p.ownerId
+GROUP BY 1, 2
+"""
+
+MUTUAL_PAIRS_SQL = f"""
+WITH e AS ({INTERACTION_EDGES_SQL})
+SELECT f.src AS user_a, f.dst AS user_b, f.weight AS a_to_b, b.weight AS b_to_a
+FROM e f JOIN e b ON f.src = b.dst AND f.dst = b.src WHERE f.src < f.dst
+"""

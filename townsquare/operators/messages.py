@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from townsquare.operators.cleaning import CLEAN_TABLES_SQL
+
 
 def message_form(col: Column) -> Column:
     """A message's normal form: white space runs made one space, trimmed, lower case."""
@@ -129,3 +131,37 @@ def self_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
         .select("post_id", "owner_id", F.col("self_comments").cast("bigint").alias("self_comments"),
                 F.col("all_comments").cast("bigint").alias("all_comments"))
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+COMMENT_SESSIONS_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+c AS (SELECT ownerId, publishDate,
+             CASE WHEN lag(publishDate) OVER (PARTITION BY ownerId ORDER BY publishDate) IS NULL
+                    OR publishDate - lag(publishDate) OVER (PARTITION BY ownerId ORDER BY publishDate)
+                       > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM clean_comments WHERE ownerId IS NOT NULL AND publishDate IS NOT NULL),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ownerId ORDER BY publishDate
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM c)
+SELECT ownerId AS owner_id, min(publishDate) AS session_start, max(publishDate) AS session_end,
+       count(*) AS comments
+FROM s GROUP BY ownerId, sid
+"""
+
+COPY_PASTE_MESSAGES_SQL = f"""
+WITH {CLEAN_TABLES_SQL},
+f AS (SELECT lower(trim(regexp_replace(message, '\\s+', ' ', 'g'))) AS form, ownerId, publishDate
+      FROM clean_comments)
+SELECT form AS message, count(DISTINCT ownerId) AS owners, count(*) AS comments, min(publishDate) AS first_seen
+FROM f WHERE form IS NOT NULL AND form <> '' GROUP BY form HAVING count(DISTINCT ownerId) >= 5
+"""
+
+SELF_COMMENTS_SQL = f"""
+WITH {CLEAN_TABLES_SQL}
+SELECT p.id AS post_id, p.ownerId AS owner_id,
+       count(*) FILTER (WHERE c.ownerId = p.ownerId) AS self_comments, count(*) AS all_comments
+FROM clean_posts p JOIN clean_comments c ON c.post = p.id
+GROUP BY p.id, p.ownerId HAVING count(*) FILTER (WHERE c.ownerId = p.ownerId) > 0
+"""

@@ -155,3 +155,48 @@ def resume_point(log: DataFrame) -> DataFrame:
         F.coalesce(complete, F.lit(False)).alias("complete"),
         F.when(complete, F.lit(None)).otherwise(F.col("_next")).cast("int").alias("next_page"),
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating what the reports above return; the tests compare the jobs with it.
+
+REQUEST_SUMMARY_SQL = """
+SELECT run_id, entity, kind, count(*) AS requests, count(*) FILTER (WHERE attempt > 1) AS retries,
+       count(*) FILTER (WHERE status IS NULL OR status = 429 OR status >= 500) AS failed,
+       count(*) FILTER (WHERE status = 404) AS not_found, CAST(coalesce(sum(n_records), 0) AS BIGINT) AS records
+FROM fetch_log GROUP BY 1, 2, 3
+"""
+
+DETAIL_COVERAGE_SQL = """
+SELECT entity, item_id, count(*) AS attempts,
+       CAST(first(status ORDER BY started_at DESC, request_id DESC) AS INTEGER) AS last_status
+FROM fetch_log WHERE kind = 'detail' AND item_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE status = 200) = 0
+"""
+
+RUN_THROUGHPUT_SQL = """
+SELECT run_id, date_trunc('minute', started_at) AS minute, count(*) AS requests,
+       count(*) FILTER (WHERE status = 200) AS ok, CAST(coalesce(sum(n_records), 0) AS BIGINT) AS records
+FROM fetch_log GROUP BY 1, 2
+"""
+
+RESUME_POINT_SQL = """
+WITH l AS (SELECT * FROM fetch_log WHERE kind = 'list'),
+keys AS (SELECT DISTINCT job_id, entity FROM l),
+done AS (SELECT job_id, entity, page, arg_max(n_records, (started_at, request_id)) AS n
+         FROM l WHERE status = 200 AND page IS NOT NULL GROUP BY 1, 2, 3),
+ends AS (SELECT job_id, entity, min(page) FILTER (WHERE n = 0) AS end_page, count(*) AS pages_done
+         FROM done GROUP BY 1, 2),
+gaps AS (SELECT k.job_id, k.entity,
+                CASE WHEN NOT EXISTS (SELECT 1 FROM done d WHERE d.job_id = k.job_id AND d.entity = k.entity
+                                      AND d.page = 0) THEN 0
+                     ELSE (SELECT min(d.page + 1) FROM done d WHERE d.job_id = k.job_id AND d.entity = k.entity
+                           AND NOT EXISTS (SELECT 1 FROM done e WHERE e.job_id = d.job_id
+                                           AND e.entity = d.entity AND e.page = d.page + 1)) END AS first_gap
+         FROM keys k)
+SELECT k.job_id, k.entity, coalesce(e.pages_done, 0) AS pages_done,
+       coalesce(e.end_page IS NOT NULL AND g.first_gap >= e.end_page, false) AS complete,
+       CASE WHEN e.end_page IS NOT NULL AND g.first_gap >= e.end_page THEN NULL
+            ELSE CAST(g.first_gap AS INTEGER) END AS next_page
+FROM keys k LEFT JOIN ends e USING (job_id, entity) LEFT JOIN gaps g USING (job_id, entity)
+"""

@@ -121,59 +121,60 @@ def author_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e
     return ranks.select("user_id", "rank")
 
 
-def interaction_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of the undirected interaction graph.
-
-    Uses the alternating large-star / small-star rounds of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014): every round
-    links nodes to the smallest id of their neighbourhood, and the edge set
-    converges to one star per component centred on its smallest id in a
-    logarithmic number of rounds.  Each step is a grouped minimum and a join,
-    never a per-component collection.  Edges are kept as (u, v) with u < v;
-    the rounds stop once every node is either a centre or a leaf of exactly
-    one centre.
+def star_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of undirected pairs ``(u, v)``: one row (node, component) per node.
+
+    ``component`` is the smallest node reachable.  Uses the alternating
+    large-star / small-star rounds of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (SoCC 2014): every round links nodes to the smallest
+    id of their neighbourhood, and the pairs converge to one star per component
+    in a logarithmic number of rounds.  Each step is a grouped minimum and a
+    join, never a per-component collection.  Each round's pairs are written by
+    ``checkpoint()``, so a lost executor costs no earlier round.  Raises
+    RuntimeError should the pairs not settle within ``max_rounds``.
     """
-    spark = edges.sparkSession
-    nodes = _nodes(edges)
-    pairs = edges.filter(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    checkpoint_dir(pairs.sparkSession)
 
-    def both_ways(e: DataFrame) -> DataFrame:
-        return e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    def canonical(e: DataFrame) -> DataFrame:
+        return e.filter(F.col("u") != F.col("v")).select(
+            F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
     def large_star(e: DataFrame) -> DataFrame:
         # Each node's larger neighbours move to the smallest id of its closed neighbourhood.
-        sym = both_ways(e)
-        mins = sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-        out = sym.filter(F.col("v") > F.col("u")).join(mins, "u", "inner").select("v", "m")
-        return out.filter(F.col("v") != F.col("m")).select(
-            F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v")).distinct()
+        sym = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        mins = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        return canonical(sym.filter(F.col("v") > F.col("u")).join(mins, "u", "inner")
+                         .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
     def small_star(e: DataFrame) -> DataFrame:
-        # Each node and its smaller neighbours move to the smallest of them.
-        down = both_ways(e).filter(F.col("v") < F.col("u"))
-        mins = down.groupBy("u").agg(F.min("v").alias("m"))
-        out = down.join(mins, "u", "inner").select("v", "m").union(
-            mins.select(F.col("u").alias("v"), "m"))
-        return out.filter(F.col("v") != F.col("m")).select(
-            F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v")).distinct()
-
-    current = _materialize(pairs, 0, 1)
-    step = 0
+        # Each node's smaller neighbours, and the node itself, move to the smallest of them.
+        mins = e.groupBy("v").agg(F.min("u").alias("m"))
+        return canonical(e.join(mins, "v", "inner").select("u", F.col("m").alias("v")).union(
+            mins.select(F.col("v").alias("u"), F.col("m").alias("v"))))
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    current = canonical(pairs).checkpoint()
+    before = state(current)
     for _ in range(max_rounds):
-        step += 1
-        current_next = _materialize(large_star(current), step, every=2)
-        current.unpersist()
-        step += 1
-        current = _materialize(small_star(current_next), step, every=2)
-        current_next.unpersist()
-        leaves = current.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        shared_leaf = leaves.filter(F.col("c") > 1).limit(1).count()
-        chained = current.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").limit(1).count()
-        if shared_leaf == 0 and chained == 0:
+        if before[0] == 0:
             break
-    label = current.select(F.col("v").alias("user_id"), F.col("u").alias("component"))
-    labelled = nodes.join(label, "user_id", "left").select(
+        current = small_star(large_star(current)).checkpoint()
+        after = state(current)
+        if after == before:
+            break
+        before = after
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    return current.select(F.col("v").alias("node"), F.col("u").alias("component")).union(
+        current.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct())
+
+
+def interaction_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected interaction graph, with their sizes."""
+    pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    labelled = _nodes(edges).join(star_components(pairs).withColumnRenamed("node", "user_id"), "user_id", "left").select(
         "user_id", F.coalesce("component", "user_id").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component", "inner").select("user_id", "component", "size")

@@ -8,7 +8,6 @@ UTC so that date functions that consult it (``date_trunc``, ``timestampdiff``,
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a shared file system path and is used as
-    is.  Only when it is unset (local runs and tests) a fresh folder is made.
+    is.  When it is unset, a folder inside the warehouse is used: executors and
+    the driver both reach the warehouse, which a machine's own temporary folder
+    would not guarantee.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,7 +35,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="townsquare-ckpt-")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsquare.llm import decontaminate, packing, quality, secret_scan, simhash
+from townsquare.llm import chat_format, decontaminate, fingerprints, packing, quality, repeats, secret_scan, simhash, url_filter, warc
+from townsquare.session import scratch_path
 
 #: Every third document is held out of learning.
 LEARN = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
@@ -56,3 +58,38 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(documents, _table(spark, tables_dir, "labels"), LEARN)
     return quality.with_scores(documents, model).select(
         "doc_id", (~LEARN).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal conversations, rendered for training."""
+    return chat_format.render_conversations(_table(spark, tables_dir, "conversations"))
+
+
+def fingerprints_of_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's sketch, compared with an edited text's and the next document's."""
+    return fingerprints.compare_with_edited(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capture index of all pages, read back from WARC archives written for it."""
+    path = scratch_path(spark, f"warc-{uuid.uuid4().hex}")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.capture_index(spark, path).select(
+        F.col("page_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"), "url_key", "captured_at", "archive", "offset")
+
+
+#: Sites to keep or leave out; the longest that fits a URL decides.
+SITE_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's verdict by its URL."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "n_strict", "n_soft")
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without long passages that repeat."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")

@@ -8,8 +8,9 @@ UTC so that date functions that consult it (``date_trunc``, ``timestampdiff``,
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -43,3 +44,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def scratch_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder, and read back.
+
+    Like a checkpoint it cuts the lineage, so a lost executor costs none of the
+    work before it; being columnar and compressed, it takes less room.
+    """
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

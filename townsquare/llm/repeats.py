@@ -11,14 +11,15 @@ bytes that a window over the anchor can reach, are compared in two steps.
 Members with equal contexts repeat all of it, which counts settle.  The rest
 form an enhanced suffix array: sorted by what follows the anchor, a stack scan
 over the common prefixes of neighbours walks the tree of intervals that share a
-prefix, and within each interval the members are told apart by what precedes
-the anchor.  Those that share enough on both sides are all occurrences of a
-repeat.
+prefix, and where intervals join, their members are compared by what precedes
+the anchor.  So every occurrence of a repeat is found with its full reach, not
+only neighbours in the array.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ GRAM = 100
 #: Bytes before an anchor that a window over it can reach.
 REACH = SPAN - GRAM
 #: Distinct contexts that one task compares as a suffix array; larger groups are counted window by window.
-GROUP_LIMIT = 20_000
+GROUP_LIMIT = 50_000
 #: Bytes of a text whose hashes are held at once.
 CHUNK = 1 << 20
 
@@ -91,36 +92,48 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
 
 
-def repeat_groups(before: list[bytes], after: list[bytes], span: int = SPAN) -> Iterator[tuple[int, int, list[int]]]:
-    """Maximal repeats of ``span`` bytes or more over an anchor, each with all of its occurrences.
+def repeated_reach(before: list[bytes], after: list[bytes], span: int = SPAN) -> list[tuple[int, int]]:
+    """How far repeats of ``span`` bytes or more reach on either side of the anchor, for all of its occurrences.
 
     Occurrence i has ``before[i]`` on the left of the anchor and ``after[i]``
-    from it on.  Yields (left, right, occurrences): the bytes on either side
-    that the occurrences share.
+    from it on.  (0, 0) stands for one that no other repeats.
+
+    The stack holds the open intervals of the sorted suffixes, each a set of
+    occurrences in order of what precedes them.  Where two intervals join,
+    their common prefix is what an occurrence of one shares with any of the
+    other on the right, and the neighbours in the joined order share most on
+    the left.  The smaller set is put into the larger, so no interval is gone
+    through as often as it is nested.
     """
-    order = sorted(range(len(after)), key=after.__getitem__)
     mirrored = [b[::-1] for b in before]
-    rank = {i: r for r, i in enumerate(sorted(range(len(before)), key=mirrored.__getitem__))}
-    shared = [common_prefix(after[a], after[b]) for a, b in zip(order, order[1:])]
-    open_intervals: list[tuple[int, int]] = []  # (common prefix, first place in order)
-    for place, depth in enumerate([*shared, -1]):
-        first = place
-        while open_intervals and open_intervals[-1][0] > depth:
-            right, first = open_intervals.pop()
-            members = sorted(order[first:place + 1], key=rank.__getitem__)
-            lefts = [common_prefix(mirrored[a], mirrored[b]) for a, b in zip(members, members[1:])]
-            # Nested runs of members with ever longer common left sides, again by a stack scan.
-            runs: list[tuple[int, int]] = []
-            for at, left in enumerate([*lefts, -1]):
-                start = at
-                while runs and runs[-1][0] > left:
-                    common, start = runs.pop()
-                    if common + right >= span:
-                        yield common, right, members[start:at + 1]
-                if left >= 0 and (not runs or runs[-1][0] < left):
-                    runs.append((left, start))
-        if depth >= 0 and (not open_intervals or open_intervals[-1][0] < depth):
-            open_intervals.append((depth, first))
+    ranked = sorted(range(len(before)), key=mirrored.__getitem__)
+    rank = [0] * len(ranked)
+    for r, i in enumerate(ranked):
+        rank[i] = r
+    order = sorted(range(len(after)), key=after.__getitem__)
+    reach = [(0, 0)] * len(before)
+
+    def join(a: list[int], b: list[int], right: int) -> list[int]:
+        small, large = sorted((a, b), key=len)
+        for own in small:
+            at = bisect(large, own)
+            for other in large[max(at - 1, 0):at + 1]:
+                left = common_prefix(mirrored[ranked[own]], mirrored[ranked[other]])
+                if left + right >= span:
+                    for i in (ranked[own], ranked[other]):
+                        reach[i] = max(reach[i][0], left), max(reach[i][1], right)
+            large.insert(at, own)
+        return large
+
+    intervals: list[tuple[list[int], int]] = []  # with the common prefix of each with what follows it
+    for i, following in zip(order, [*order[1:], None]):
+        own = [rank[i]]
+        shared = -1 if following is None else common_prefix(after[i], after[following])
+        while intervals and intervals[-1][1] >= shared:
+            earlier, right = intervals.pop()
+            own = join(earlier, own, right)
+        intervals.append((own, shared))
+    return reach
 
 
 def _anchor_table(texts: DataFrame) -> DataFrame:
@@ -147,12 +160,8 @@ def _compare_groups(members: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def reached(rows: list[tuple]) -> list[tuple]:
-            best: dict[int, tuple[int, int]] = {}
-            for left, right, group in repeat_groups([r[3] for r in rows], [r[4] for r in rows]):
-                for i in group:
-                    a, b = best.get(i, (0, 0))
-                    best[i] = max(a, left), max(b, right)
-            return [(rows[i][0], rows[i][1], *sides) for i, sides in best.items() if rows[i][2] == 1]
+            sides = repeated_reach([r[3] for r in rows], [r[4] for r in rows])
+            return [(row[0], row[1], *reach) for row, reach in zip(rows, sides) if row[2] == 1 and reach[1]]
 
         held: list[tuple] = []
         for batch in batches:

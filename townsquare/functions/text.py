@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -43,15 +42,6 @@ def normalize_tag(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
-def fold_text_py(value: str | None) -> str | None:
-    """Canonical decomposition, combining marks removed, then lower case."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value)
-    stripped = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
-    return stripped.lower()
-
-
 def _fold_udf():
     # The batch function is built inside this factory so that it is shipped
     # to the Python workers by value: executors need not have this package

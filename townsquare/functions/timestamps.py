@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date-text shapes: UTC with milliseconds, plain, and with an offset.
-UTC_MILLIS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d\.\d{3}Z$"
-PLAIN_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
-OFFSET_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d[+-](0\d|1[0-8]):[0-5]\d$"
+UTC_MILLIS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d\.\d{3}Z\z"
+PLAIN_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"
+OFFSET_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:[0-5]\d:[0-5]\d[+-](0\d|1[0-8]):[0-5]\d\z"
 
 
 def _part(text: Column, pos: int, length: int) -> Column:

@@ -57,23 +57,11 @@ def mean_minutes(minutes: DataFrame, column: str = "minutes", weight: str | None
 
 
 def avg_comment_gap(users: DataFrame, comments: DataFrame) -> DataFrame:
-    """Mean whole minutes of ``registerDate - publishDate`` over all comments.
-
-    Comments are first counted per (owner, publish time) so repeated times of
-    one owner travel as one row.
-    """
-    per_time = (
-        comments.filter(F.col("ownerId").isNotNull() & F.col("publishDate").isNotNull())
-        .groupBy("ownerId", "publishDate")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    reg = users.filter(F.col("registerDate").isNotNull()).select(
-        F.col("id").alias("ownerId"), "registerDate"
-    )
-    pairs = per_time.join(reg, "ownerId", "inner").select(
-        whole_minutes_between(F.col("publishDate"), F.col("registerDate")).alias("minutes"), "n"
-    )
-    return mean_minutes(pairs, "minutes", "n")
+    """Mean whole minutes of ``registerDate - publishDate`` over all comments."""
+    dated = comments.filter(F.col("ownerId").isNotNull() & F.col("publishDate").isNotNull()).select("ownerId", "publishDate")
+    reg = users.filter(F.col("registerDate").isNotNull()).select(F.col("id").alias("ownerId"), "registerDate")
+    return mean_minutes(dated.join(reg, "ownerId", "inner").select(
+        whole_minutes_between(F.col("publishDate"), F.col("registerDate")).alias("minutes")))
 
 
 def avg_time_to_first_comment(users: DataFrame, comments: DataFrame) -> DataFrame:
@@ -251,20 +239,6 @@ SELECT city, max(posts) AS peak_posts FROM daily GROUP BY city
 ORDER BY peak_posts DESC, city ASC NULLS FIRST
 """
 
-_SLOT_TEXT = "replace(replace(replace(coalesce(to_json(tags), 'null'), '\"', ''), '[', ''), ']', '')"
-
-TAG_FREQUENCY_SLOTS_SQL = f"""
-WITH {CLEAN_TABLES_SQL},
-s AS (SELECT {_SLOT_TEXT} AS s FROM clean_posts),
-slots AS (
-  SELECT trim(split_part(s, ',', 1)) AS slot FROM s
-  UNION ALL
-  SELECT trim(CASE WHEN strpos(s, ',') = 0 THEN s ELSE split_part(s, ',', 2) END) FROM s
-  UNION ALL
-  SELECT trim(CASE WHEN strpos(s, ',') = 0 THEN s ELSE split_part(s, ',', -1) END) FROM s)
-SELECT lower(slot) AS tag, count(*) AS cnt FROM slots GROUP BY 1 ORDER BY cnt DESC, tag
-"""
-
 TAG_FREQUENCY_SQL = f"""
 WITH {CLEAN_TABLES_SQL},
 t AS (SELECT lower(trim(unnest(tags))) AS tag FROM clean_posts)
@@ -272,11 +246,6 @@ SELECT tag, count(*) AS cnt FROM t WHERE tag IS NOT NULL AND tag <> ''
 GROUP BY tag ORDER BY cnt DESC, tag
 """
 
-TOP_TAGS_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS rank, tag, cnt
-FROM ({TAG_FREQUENCY_SLOTS_SQL}) ORDER BY cnt DESC, tag LIMIT 10
-"""
-
 TAGS_JSON_TEXT_SQL = f"""
 WITH {CLEAN_TABLES_SQL}
 SELECT id, coalesce(CAST(to_json(tags) AS VARCHAR), 'null') AS tags_json FROM clean_posts

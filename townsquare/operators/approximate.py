@@ -1,8 +1,8 @@
-"""Sketch-based reports: distinct counts (HyperLogLog++) and quantiles (GK summaries).
+"""Distinct counts and quantiles of groups of very unequal sizes.
 
-Sketches are mergeable partial aggregates, so a hot group (the post that
-receives a tenth of all comments) is summarized per task and only the small
-sketches cross the network.
+Commenters are counted in two steps, first reduced to one row per group and
+commenter in every task, so a hot group (the post that receives a tenth of all
+comments) is spread over all tasks.  Quantiles come from mergeable summaries.
 """
 
 from __future__ import annotations
@@ -10,25 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-
 
 def _distinct_commenters(rows: DataFrame, key) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.approx_count_distinct("ownerId", DISTINCT_RSD).alias("_est"),
-        F.count(F.lit(1)).alias("comments"),
-    ).withColumn("commenters", F.least("_est", "comments").cast("bigint")).drop("_est")
+    # One row per commenter of a group: most groups are small, where a sketch's single collision already shows.
+    pairs = rows.groupBy(key, "ownerId").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(pairs.columns[0]).agg(F.count(F.lit(1)).alias("commenters"), F.sum("n").alias("comments"))
 
 
 def approx_distinct_commenters_daily(comments: DataFrame) -> DataFrame:
-    """Estimated distinct commenters and exact comments per day."""
+    """Distinct commenters and exact comments per day."""
     rows = comments.filter(F.col("ownerId").isNotNull() & F.col("publishDate").isNotNull())
     return _distinct_commenters(rows, F.to_date("publishDate").alias("day")).select("day", "commenters", "comments")
 
 
 def approx_distinct_commenters_per_post(comments: DataFrame) -> DataFrame:
-    """Estimated distinct commenters and exact comments per post value."""
+    """Distinct commenters and exact comments per post value."""
     rows = comments.filter(F.col("ownerId").isNotNull() & F.col("post").isNotNull())
     return _distinct_commenters(rows, F.col("post")).select("post", "commenters", "comments")
 

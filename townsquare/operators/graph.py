@@ -93,6 +93,7 @@ def author_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e
     flagged = nodes.join(out_w.select(F.col("src").alias("user_id"), F.lit(False).alias("sink")),
                          "user_id", "left").select("user_id", F.coalesce("sink", F.lit(True)).alias("sink"))
     ranks = _materialize(flagged.withColumn("rank", F.lit(1.0 / n)), 0, 1)
+    held = ranks
     sink_mass = ranks.filter("sink").agg(F.sum("rank")).first()[0] or 0.0
     stop_below = rel_tol * (1 - damping) / n * (1 - damping) / damping
     for round_no in range(1, max_rounds + 1):
@@ -112,10 +113,12 @@ def author_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
-        ranks = updated.select("user_id", "sink", "rank")
+        held.unpersist()
+        held, ranks = updated, updated.select("user_id", "sink", "rank")
         if change < stop_below:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     links.unpersist()
     nodes.unpersist()
     return ranks.select("user_id", "rank")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsquare.operators.analytics import tag_occurrences
+from townsquare.session import checkpoint_dir
 
 # Posts published before this instant train the likes model; later ones are scored.
 LIKES_SPLIT = dt.datetime(2025, 1, 1)
@@ -73,11 +74,13 @@ def dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:
 
     Numbering is distributed (``zipWithIndex`` counts rows per partition, then
     numbers each partition from its offset), so no value list passes through
-    the driver.
+    the driver.  Values are sorted first and the numbers checkpointed, so that
+    training and mapping back see the same ones.
     """
-    distinct = values.select(column).filter(F.col(column).isNotNull()).distinct()
+    distinct = values.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column)
     numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return numbered.toDF(f"{column} string, {name} int")
+    checkpoint_dir(values.sparkSession)
+    return numbered.toDF(f"{column} string, {name} int").checkpoint()
 
 
 def tag_suggestions(posts: DataFrame, k: int = 5) -> DataFrame:

@@ -16,14 +16,14 @@ AGE_BANDS = (
 
 
 def possible_duplicate_users(users: DataFrame) -> DataFrame:
-    """Pairs of distinct users whose emails match ignoring case and outer spaces.
+    """Pairs of distinct users whose emails match ignoring case and outer white space.
 
     Pairs are formed by a self join on the normal form.  Addresses are shared
     by a handful of accounts at most; the number of pairs grows with the square
     of that handful, never with the table.
     """
     keyed = users.select(
-        "id", F.lower(F.trim(F.col("email"))).alias("email")
+        "id", F.lower(F.regexp_replace("email", r"^[\s\p{Z}]+|[\s\p{Z}]+\z", "")).alias("email")
     ).filter(F.col("email").isNotNull() & (F.col("email") != ""))
     a = keyed.select(F.col("id").alias("id_a"), "email")
     b = keyed.select(F.col("id").alias("id_b"), "email")

@@ -214,7 +214,7 @@ def decode_list_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sync_change_summary(spark: SparkSession, d: str) -> DataFrame:
-    decoded = pages.decode_list_pages(t.list_pages(spark, d), strict=False, keep_order_columns=True)
+    decoded = pages.decode_list_pages(t.list_pages(spark, d), strict=True, keep_order_columns=True)
     return refresh.sync_change_summary(t.clean_comments(spark, d), decoded)
 
 
@@ -378,7 +378,7 @@ def stream_hourly_comments_watermark(spark: SparkSession, d: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, d: str) -> DataFrame:
     output, checkpoint = _stream_run(spark, "page_ingest")
     stream_jobs.page_ingest(_landed_stream(spark, d, t.LIST_PAGES), output, checkpoint).awaitTermination()
-    return spark.read.parquet(output).select(*pages.DECODED_COLUMNS)
+    return stream_jobs.ingested_records(spark, output)
 
 
 # Learned reports ---------------------------------------------------------------------

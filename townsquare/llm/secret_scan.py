@@ -108,10 +108,13 @@ def findings(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RU
     found = (ledger.select("blob_id", F.filter("spans", lambda s: F.array_contains(current, s["rule"])).alias("spans"))
              .filter(F.size("spans") > 0).groupBy("blob_id")
              .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("secret_spans")))
-    key = blob_id(documents[text_col])
-    rest = [c for c in documents.columns if c != "secret_spans"]
-    return documents.join(found, key == found["blob_id"], "left").select(
-        *[documents[c] for c in rest], F.coalesce(found["secret_spans"], F.array().cast(SPANS)).alias("secret_spans"))
+    key = "_blob"
+    while key in documents.columns:
+        key += "_"
+    # The key is a column of its own, so that a text nobody reads further isn't shuffled with it.
+    keyed = documents.drop("secret_spans").withColumn(key, blob_id(F.col(text_col)))
+    joined = keyed.join(found.withColumnRenamed("blob_id", key), key, "left")
+    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).drop(key)
 
 
 def span_text(spans: Column, rules: Sequence[Rule] = RULES) -> Column:

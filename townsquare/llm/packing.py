@@ -15,10 +15,12 @@ into power-of-two sequences, so none is padded.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ STEP_TOKENS = 65_536
 #: What a task packs at once.
 BATCH_TOKENS, BATCH_DOCUMENTS = 4_000_000, 20_000
 #: Words whose ids a worker remembers, and the longest of them.
-KNOWN_WORDS, WORD_CHARS = 300_000, 64
+KNOWN_WORDS, WORD_CHARS = 1_000_000, 64
+#: Characters of texts that are tokenised in one call.
+CALL_CHARS = 4_000_000
 
 #: (document's number, first token, tokens)
 Piece = tuple[int, int, int]
@@ -90,9 +94,10 @@ def steps(windows: list[list[Piece]], step_tokens: int = STEP_TOKENS) -> list[in
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that never joins words across spaces or line breaks.
+    """Token ids of texts by a lower-casing tokenizer that never joins words across spaces or line breaks.
 
-    Ids of short words are remembered, which saves most of the tokenizer's work.
+    New words of many texts are tokenised in one call, and the ids of short
+    words are remembered, which saves most of the tokenizer's work.
     """
 
     def __init__(self, path: str) -> None:
@@ -100,26 +105,42 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
-
-    def __call__(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        own = self.known
-        new = [w for w in set(words) if w not in own]
-        if new:
-            if len(own) > KNOWN_WORDS:
-                own.clear()
-                own[""] = ()
-                new = [w for w in set(words) if w]
-            ids = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            own.update((w, tuple(i.ids)) for w, i in zip(new, ids))
-        out = np.fromiter(chain.from_iterable(map(own.__getitem__, words)), np.uint32)
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        split = [_words(t) for t in texts]
+        every, own = set().union(*split), self.known
+        new = list(every.difference(own))
+        if len(own) + len(new) > KNOWN_WORDS:
+            own.clear()
+            new = list(every)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, ids))]
+        own.update((w, joined[a:b]) for w, a, b in zip(new, [0, *ends], ends))
+        out = [np.frombuffer(b"".join(map(own.__getitem__, words)), "<u4") for words in split]
         for w in new:
             if len(w) > WORD_CHARS:
                 del own[w]
         return out
 
 
+#: A comma or full stop that ends a word is a token of its own, so the word can be looked up without it.
+_LAST_MARK = re.compile(r"(?<=[^\W_])([,.])(?=[ \n])")
+
+
+def _words(text: str) -> list[str]:
+    """Words between spaces and line breaks, lower-cased where that is what the tokenizer does itself.
+
+    It is not for a capital sigma, whose lower case depends on its place in the
+    word, nor before characters have been composed, nor for the names of
+    special tokens, which are told apart by case.
+    """
+    if "\u03a3" not in text and "<|" not in text and unicodedata.is_normalized("NFC", text):
+        text = _LAST_MARK.sub(r" \1", text.lower())
+    return text.replace("\n", " ").split(" ")
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per piece of a document in a training sequence.
@@ -139,6 +160,17 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, i
         task = TaskContext.get().partitionId() << 40
         sequence = step = task
 
+        def tokenized(texts: pa.Array) -> Iterator[np.ndarray]:
+            some, chars = [], 0
+            for text in texts:
+                some.append(text.as_py())
+                chars += len(some[-1])
+                if chars >= CALL_CHARS:
+                    yield from tokenize(some)
+                    some, chars = [], 0
+            if some:
+                yield from tokenize(some)
+
         def packed(ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal sequence, step
             windows = pack([len(t) for t in tokens])
@@ -159,9 +191,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, i
         held = 0
         for batch in batches:
             id_type = batch.column(0).type
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, own in zip(batch.column(0).to_pylist(), tokenized(batch.column(1))):
                 ids.append(doc)
-                tokens.append(np.append(tokenize(text.as_py()), np.uint32(end_id)))
+                tokens.append(np.append(own, np.uint32(end_id)))
                 held += len(tokens[-1])
                 if held >= BATCH_TOKENS or len(ids) >= BATCH_DOCUMENTS:
                     yield packed(ids, tokens)

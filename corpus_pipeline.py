@@ -18,7 +18,7 @@ from townsquare.session import scratch_path
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), LEARN)
+    model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.expr(LEARN))
     return quality.with_scores(docs, model, score_col="_quality").filter("_quality >= 0.5").drop("_quality")
 
 

@@ -12,7 +12,7 @@ from townsquare.llm import chat_format, decontaminate, fingerprints, packing, qu
 from townsquare.session import scratch_path
 
 #: Every third document is held out of learning.
-LEARN = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
+LEARN = "crc32(string(doc_id)) % 3 != 1"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,9 +55,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels of two thirds of the documents."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = quality.fit(documents, _table(spark, tables_dir, "labels"), LEARN)
+    model = quality.fit(documents, _table(spark, tables_dir, "labels"), F.expr(LEARN))
     return quality.with_scores(documents, model).select(
-        "doc_id", (~LEARN).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", (~F.expr(LEARN)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def chats(spark: SparkSession, tables_dir: str) -> DataFrame:

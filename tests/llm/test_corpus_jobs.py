@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -181,6 +182,17 @@ def test_packing_keeps_every_token_once_without_padding(documents, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_words_looked_up_give_the_tokenizers_own_ids():
+    tokenize = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    some = random.Random(5)
+    letters = "aAbBsStTéÉßİΣσς'’.,_-&<|>=/ \n\t\r HhWw019²½中文дЖ\u0338\u0331\u0308\x1c\x85😀"
+    texts = ["", " \n", *("".join(some.choices(letters, k=some.randint(1, 30))) + some.choice(["", "<|endoftext|>", "<|EndOfText|>"])
+                          for _ in range(3000))]
+    for part in (pa.array(texts)[:9], pa.array(texts)[9:]):
+        for text, ids in zip(part.to_pylist(), tokenize(part), strict=True):
+            assert ids.tolist() == tokenize.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_is_learned_from_labels_and_holds_on_other_texts(spark, empty):
     def text(i):
         return prose(i, 60 + i % 50) + "." if i % 3 else " ".join(w + "&&&***" for w in prose(i, 40).split())

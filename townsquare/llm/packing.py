@@ -15,8 +15,6 @@ into power-of-two sequences, so none is padded.
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -24,6 +22,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +33,8 @@ STEP_TOKENS = 65_536
 BATCH_TOKENS, BATCH_DOCUMENTS = 4_000_000, 20_000
 #: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS, WORD_CHARS = 1_000_000, 64
-#: Characters of texts that are tokenised in one call.
-CALL_CHARS = 4_000_000
+#: Bytes of texts that are tokenised in one call, but for the text that passes them.
+CALL_BYTES = 16_000_000
 
 #: (document's number, first token, tokens)
 Piece = tuple[int, int, int]
@@ -96,8 +95,9 @@ def steps(windows: list[list[Piece]], step_tokens: int = STEP_TOKENS) -> list[in
 class WordTokenizer:
     """Token ids of texts by a lower-casing tokenizer that never joins words across spaces or line breaks.
 
-    New words of many texts are tokenised in one call, and the ids of short
-    words are remembered, which saves most of the tokenizer's work.
+    Each distinct word of many texts is tokenised once and then looked up,
+    and the ids of short words are remembered, which saves most of the
+    tokenizer's work.
     """
 
     def __init__(self, path: str) -> None:
@@ -107,38 +107,41 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [_words(t) for t in texts]
-        every, own = set().union(*split), self.known
-        new = list(every.difference(own))
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        split = _words(texts)
+        coded = split.flatten().dictionary_encode()
+        words, own = coded.dictionary.to_pylist(), self.known
+        new = [w for w in words if w not in own]
         if len(own) + len(new) > KNOWN_WORDS:
             own.clear()
-            new = list(every)
+            new = words
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         ends = [4 * n for n in accumulate(map(len, ids))]
         own.update((w, joined[a:b]) for w, a, b in zip(new, [0, *ends], ends))
-        out = [np.frombuffer(b"".join(map(own.__getitem__, words)), "<u4") for words in split]
+
+        found = [own[w] for w in words]
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        by_word = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<u4")).take(coded.indices)
         for w in new:
             if len(w) > WORD_CHARS:
                 del own[w]
-        return out
-
+        ends = by_word.offsets.to_numpy()[split.offsets.to_numpy()]
+        return np.split(by_word.flatten().to_numpy(), ends[1:-1])
 
-#: A comma or full stop that ends a word is a token of its own, so the word can be looked up without it.
-_LAST_MARK = re.compile(r"(?<=[^\W_])([,.])(?=[ \n])")
 
+#: A letter or digit and the punctuation after it are never in one token.
+_BEFORE_MARK = r"([A-Za-z0-9\x{DF}-\x{F6}\x{F8}-\x{FF}])([!-/:-@\[-`{-~])"
+#: Names of special tokens, which are told apart by case, and marks that may compose with a small letter only.
+_AS_IT_IS = r"<\||[\x{300}-\x{36F}]"
 
-def _words(text: str) -> list[str]:
-    """Words between spaces and line breaks, lower-cased where that is what the tokenizer does itself.
 
-    It is not for a capital sigma, whose lower case depends on its place in the
-    word, nor before characters have been composed, nor for the names of
-    special tokens, which are told apart by case.
-    """
-    if "\u03a3" not in text and "<|" not in text and unicodedata.is_normalized("NFC", text):
-        text = _LAST_MARK.sub(r" \1", text.lower())
-    return text.replace("\n", " ").split(" ")
+def _words(texts: pa.Array) -> pa.LargeListArray:
+    """Parts of texts that can be tokenised by themselves, in lower case where that is what the tokenizer does itself."""
+    texts = texts.cast(pa.large_string())
+    parted = pc.ascii_lower(pc.replace_substring_regex(texts, _BEFORE_MARK, r"\1 \2"))  # ascii_lower garbles slices
+    parted = pc.if_else(pc.match_substring_regex(texts, _AS_IT_IS), texts, parted)
+    return pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ").cast(pa.large_list(pa.large_string()))
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id",
@@ -161,15 +164,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, i
         sequence = step = task
 
         def tokenized(texts: pa.Array) -> Iterator[np.ndarray]:
-            some, chars = [], 0
-            for text in texts:
-                some.append(text.as_py())
-                chars += len(some[-1])
-                if chars >= CALL_CHARS:
-                    yield from tokenize(some)
-                    some, chars = [], 0
-            if some:
-                yield from tokenize(some)
+            call = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CALL_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(call)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a < b:
+                    yield from tokenize(texts[a:b])
 
         def packed(ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal sequence, step

@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality.fit(documents, _table(spark, tables_dir, "labels"), F.expr(LEARN))
     return quality.with_scores(documents, model).select(
-        "doc_id", (~F.expr(LEARN)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", F.expr(f"not coalesce({LEARN}, true)").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def chats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,17 @@ def test_topics_cover_every_post(spark):
     topics = reports.post_topic_clusters(spark, folder)
     posts = t.clean_posts(spark, folder)
     assert topics.count() == posts.count()
-    assert topics.filter((F.col("topic") < 0) | (F.col("topic") >= 8)).count() == 0
+    sizes = {r["topic"]: r["count"] for r in topics.groupBy("topic").count().collect()}
+    assert set(sizes) == set(range(8)) and max(sizes.values()) < posts.count() / 2
+
+    # Posts that share a tag are in one topic more often than any two posts are.
+    tagged = posts.join(topics, "id").select("id", "topic", F.explode("tags").alias("tag")).distinct()
+
+    def pairs(*keys):
+        return tagged.groupBy(*keys).count().agg(F.sum(F.expr("count * (count - 1)"))).first()[0]
+
+    chance = sum(n * n for n in sizes.values()) / posts.count() ** 2
+    assert pairs("tag", "topic") / pairs("tag") > 1.5 * chance
 
 
 def test_tag_suggestions_rank_known_tags(spark):

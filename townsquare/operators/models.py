@@ -8,9 +8,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -106,26 +105,21 @@ def tag_suggestions(posts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def post_topic_clusters(posts: DataFrame, k: int = 8) -> DataFrame:
-    """Topic of each post from LDA over its caption words and tags.
+    """Topic (0 to ``k`` - 1) of each post, by its tags and caption words.
 
-    Words and tags form one bag per post; a vocabulary of words seen in at
-    least two posts feeds online LDA.  Each post gets its most likely topic
-    and that topic's weight.
+    Posts are clustered by the direction of their term counts, in which a tag
+    counts as much as two words.  All posts and terms take part: terms are
+    hashed, so no vocabulary is gathered.  A post without terms is in the topic
+    whose centre is nearest to the origin.
     """
-    docs = posts.select(
-        "id",
-        F.concat_ws(" ", F.coalesce(F.col("text"), F.lit("")),
-                    F.array_join(F.coalesce(F.col("tags"), F.array().cast("array<string>")), " ")).alias("doc"))
-    tokenizer = RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2)
-    stop = StopWordsRemover(inputCol="words", outputCol="terms")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=2.0, vocabSize=20000)
-    lda = LDA(k=k, maxIter=15, optimizer="online", seed=7, featuresCol="features")
-    model = Pipeline(stages=[tokenizer, stop, vectorizer, lda]).fit(docs)
-    dist = model.transform(docs).select("id", F.col("topicDistribution"))
-    weights = dist.select("id", vector_to_array("topicDistribution").alias("w"))
-    return weights.select(
-        "id", (F.array_position("w", F.array_max("w")) - 1).cast("int").alias("topic"),
-        F.array_max("w").alias("weight"))
+    tags = F.transform(F.coalesce("tags", F.array().cast("array<string>")), lambda t: F.concat(F.lit("#"), F.lower(F.trim(t))))
+    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    docs = posts.select("id", F.array_compact(F.concat(tags, tags, words)).alias("terms"))
+    checkpoint_dir(posts.sparkSession)
+    terms = HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 16).transform(docs)
+    features = Normalizer(inputCol="counts", outputCol="features").transform(terms).select("id", "features").checkpoint()
+    model = KMeans(k=k, seed=7, maxIter=20, predictionCol="topic").fit(features)
+    return model.transform(features).select("id", "topic")
 
 
 def comment_volume_forecast(comments: DataFrame, horizon_days: int = 28) -> DataFrame:

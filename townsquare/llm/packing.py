@@ -34,7 +34,7 @@ BATCH_TOKENS, BATCH_DOCUMENTS = 4_000_000, 20_000
 #: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS, WORD_CHARS = 1_000_000, 64
 #: Bytes of texts that are tokenised in one call, but for the text that passes them.
-CALL_BYTES = 16_000_000
+CALL_BYTES = 8_000_000
 
 #: (document's number, first token, tokens)
 Piece = tuple[int, int, int]
@@ -199,6 +199,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, i
                     ids, tokens, held = [], [], 0
         if ids:
             yield packed(ids, tokens)
+        # The worker goes on to other tasks, and shouldn't hold this one's memory then.
+        del tokenize, ids, tokens
+        pa.default_memory_pool().release_unused()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, " + ", ".join(f"`{n}` bigint" for n in names[1:])).withColumnRenamed("id", id_col)

@@ -159,6 +159,13 @@ def test_repeated_passages_are_removed_everywhere(documents, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_line_repeated_in_a_short_text_stays_unless_a_passage_starts_twice(spark):
+    texts = [(1, (prose(7, 20)[:63] + "\n") * 7), (2, (prose(8, 20)[:63] + "\n") * 8)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    for limit in (repeats.GROUP_LIMIT, 0):
+        assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(df, group_limit=limit).collect()} == {1: 0, 2: len(texts[1][1].encode())}
+
+
 def test_packing_keeps_every_token_once_without_padding(documents, rows, empty):
     from tokenizers import Tokenizer
 

@@ -145,7 +145,8 @@ def _anchor_table(texts: DataFrame) -> DataFrame:
                 places, grams = anchors(text)
                 left, right = np.minimum(places, REACH), np.minimum(len(text) - places, SPAN)
                 spans = zip((places - left).tolist(), (places + right).tolist())
-                contexts = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans), np.uint64, len(places))
+                # Seeded by the anchor's place: a short text is the whole context of all its anchors, which isn't a repeat.
+                contexts = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b], x) for (a, b), x in zip(spans, left.tolist())), np.uint64, len(places))
                 own = np.full(len(places), doc), np.full(len(places), key), places, left, right, grams.view(np.int64), contexts.view(np.int64)
                 for column, values in zip(columns, own):
                     column.append(values)

@@ -248,7 +248,7 @@ def test_archives_give_back_every_page_in_key_order(spark, tmp_path):
 
 def test_urls_follow_the_longest_rule_then_the_vocabulary(spark):
     urls = ["https://www.Example.com/en/a?b", "http://example.com/en/", "http://notexample.com/en/", "http://a.net", "http://free-casino.org/",
-            "http://casinos.org/", "http://cheap.org/loan", "http://cheap.org/cheap", None, "no scheme"]
+            "http://casinova.org/", "http://cheap.org/loan", "http://cheap.org/cheap", None, "no scheme"]
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
     got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     assert [(r.rule, r.verdict) for r in got] == [
@@ -257,6 +257,16 @@ def test_urls_follow_the_longest_rule_then_the_vocabulary(spark):
     assert (got[0].host, got[0].path, got[8].host, got[9].path) == ("www.example.com", "/en/a", "", "")
 
 
+def test_vocabulary_tells_unwanted_urls_from_harmless_ones(spark):
+    # Made up for the test.
+    unwanted = ["http://casinos.org/", "http://free-bets.org/a", "https://adult-films.org/1", "http://a.org/poker/jackpots", "http://a.org/cheap-pills",
+                "http://a.org/pornos?page=2", "http://a.org/sportsbooks", "http://a.org/payday-loans/"]
+    harmless = ["http://a.org/adult-education?ref=x", "http://a.org/gluten-free/hot-dogs", "http://essex.org/", "http://a.org/free-range-farms", "http://a.org/loans",
+                "http://a.org/bet?q=bets", "http://a.org/winning-the-cheapest-bonus", "http://sussex-cocktails.org/"]
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in unwanted + harmless], "url string"), []).collect()
+    assert {r.url: r.verdict for r in got} == dict.fromkeys(unwanted, "block") | dict.fromkeys(harmless, "allow")
+
+
 def test_snapshots_of_longer_conversations_go(spark):
     talk = [("user", "hi"), ("assistant", "hello<|im_end|>"), ("user", "bye"), (None, None)]
     turns = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for t in range(n)] + [(5, 0, "user", "hi"), (5, 1, "assistant", "no")]

@@ -64,6 +64,12 @@ def test_near_duplicates_are_grouped_by_the_smallest_id(spark, documents, empty)
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_each_group_keeps_a_row_when_ids_are_shared_or_missing(spark):
+    unlike = [(42, prose(1, 90)), (None, None), (7, prose(2, 90)), (7, prose(3, 90)), (None, prose(4, 90))]
+    df = spark.createDataFrame([*unlike, (None, prose(2, 90)), (8, prose(3, 90))], "doc_id long, text string")
+    assert sorted(map(str, simhash.keep_one_per_group(df).collect())) == sorted(map(str, spark.createDataFrame(unlike, df.schema).collect()))
+
+
 @pytest.mark.parametrize("radius", [1, 4])
 def test_tree_search_finds_all_links_of_a_shard(spark, radius):
     rng = random.Random(3)

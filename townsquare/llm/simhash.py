@@ -202,12 +202,14 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
                        shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Columns are unchanged.  A row with a NULL id is told apart by its text.
+    Columns are unchanged.  Rows that share an id are told apart by their
+    texts, and those with a NULL id come last.
     """
     key = "_group_key"
     while key in documents.columns:
         key += "_"
-    keyed = documents.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), F.xxhash64(text_col)))
+    own = F.col(id_col).cast("bigint")
+    keyed = documents.withColumn(key, F.struct(own.isNull().alias("unnamed"), F.coalesce(own, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text")))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, radius)
     kept = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*documents.columns)

@@ -238,6 +238,13 @@ def test_sketches_merge_and_estimate(documents, rows, empty):
     assert fingerprints.compare_with_edited(empty).count() == 0
 
 
+def test_a_document_is_contained_in_a_longer_next_one(spark):
+    part, whole = prose(1, 60), prose(1, 120)
+    got = by_id(fingerprints.compare_with_edited(spark.createDataFrame([(2, part), (1, whole)], "doc_id long, text string")))
+    assert (got[2].in_next, got[2].in_edited) == (1, pytest.approx(0.5, abs=0.1))
+    assert got[1].in_next == pytest.approx(56 / 116)
+
+
 def test_archives_give_back_every_page_in_key_order(spark, tmp_path):
     pages = [(1, "http://b.org/x", "<p>é\r\n\r\nWARC/1.1</p>"), (2, "http://a.org/", "same"), (3, None, "same"), (4, "http://a.org/?q=\r\n", None), (5, "x", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -122,11 +122,12 @@ def compare_with_edited(documents: DataFrame, id_col: str = "doc_id", text_col:
     The edited text has its second half replaced by as many characters from
     the start of the next document, by descending id; the first follows the
     last.  Columns: ``id_col``, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next, n_shingles (estimated).  NULL
-    texts count as empty, NULL ids come last, and rows that share an id follow
-    each other by text.
+    edited_fingerprint, near_edited, near_next, n_shingles (estimated),
+    in_edited and in_next (the estimated share of the document's shingles that
+    the other text has).  NULL texts count as empty, NULL ids come last, and
+    rows that share an id follow each other by text.
     """
-    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "n_shingles"]
+    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "n_shingles", "in_edited", "in_next"]
     rows = in_runs(documents, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -142,11 +143,12 @@ def compare_with_edited(documents: DataFrame, id_col: str = "doc_id", text_col:
                     edited = was[:len(was) - half] + text[:half]
                     other = sketch(edited)
                     out.append((before, len(was), hashlib.sha256(edited.encode()).hexdigest(), as_text(its), as_text(other),
-                                resemblance(its, other, size), resemblance(its, own, size), distinct_shingles(its, size)))
+                                resemblance(its, other, size), resemblance(its, own, size), distinct_shingles(its, size),
+                                containment(its, other, size), containment(its, own, size)))
                 last = None if follows else (run, doc, text, own)
             columns = [list(c) for c in zip(*out)] if out else [[] for _ in names]
-            types = [batch.column(2).type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 3]
+            types = [batch.column(2).type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return rows.mapInArrow(compare, f"id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                                    "near_edited double, near_next double, n_shingles double").withColumnRenamed("id", id_col)
+                                    "near_edited double, near_next double, n_shingles double, in_edited double, in_next double").withColumnRenamed("id", id_col)

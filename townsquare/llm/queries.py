@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsquare.llm import chat_format, decontaminate, fingerprints, packing, quality, repeats, secret_scan, simhash, url_filter, warc
+from townsquare.llm import (chat_format, decontaminate, divergence, fingerprints, inner_products, packing, quality, repeats, secret_scan, simhash,
+                            url_filter, warc, whitening)
 from townsquare.session import scratch_path
 
 #: Every third document is held out of learning.
@@ -93,3 +94,21 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without long passages that repeat."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their eight leading components, each with variance one.
+
+    A deviation beyond 64 bits is NULL.
+    """
+    return whitening.whiten(_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def nearest_by_inner_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding the ten others with the highest inner products."""
+    return inner_products.top_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

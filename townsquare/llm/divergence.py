@@ -41,21 +41,24 @@ def word_counts(documents: DataFrame) -> DataFrame:
         occurrences: dict[tuple, Counter] = defaultdict(Counter)
         holders: dict[tuple, Counter] = defaultdict(Counter)
 
-        def counted() -> pa.RecordBatch:
-            rows = [(*group, word, n, holders[group][word]) for group, words in occurrences.items() for word, n in words.items()]
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (lang, source), words in occurrences.items():
+                docs = map(holders[lang, source].__getitem__, words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(words)), pa.repeat(source, len(words)), pa.array(list(words), pa.binary()),
+                     pa.array(np.fromiter(words.values(), np.int64, len(words))), pa.array(np.fromiter(docs, np.int64, len(words)))],
+                    ["lang", "source", "word", "n", "docs"])
             occurrences.clear()
             holders.clear()
-            types = [pa.string()] * 2 + [pa.binary()] + [pa.int64()] * 2
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["lang", "source", "word", "n", "docs"])
 
         for batch in batches:
             for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
-                words = Counter(text.translate(_LETTERS).split())
+                words = text.translate(_LETTERS).split()
                 occurrences[lang, source].update(words)
-                holders[lang, source].update(words.keys())
+                holders[lang, source].update(set(words))
             if sum(map(len, occurrences.values())) > HELD_WORDS:
-                yield counted()
-        yield counted()
+                yield from counted()
+        yield from counted()
 
     texts = documents.select("lang", "source", F.col("text").cast("binary").alias("text"))
     counted = texts.mapInArrow(count, "lang string, source string, word binary, n long, docs long")
@@ -132,7 +135,7 @@ def audit_sources(documents: DataFrame, least_documents: int = 30, top_terms: in
     blocks = F.ceil(F.col("lang_words") / BLOCK_WORDS)
     place = F.row_number().over(Window.partitionBy("lang", "block").orderBy("word")) - 1
     # A block dealt by hash may hold more words than a bitmap has bits; the rest is the next bitmap's.
-    common = common.join(by_lang, "lang").withColumn("block", F.pmod(F.xxhash64("word"), blocks)).withColumn("place", place).select(
+    common = common.join(by_lang, "lang").withColumn("block", F.pmod(F.xxhash64("word"), blocks)).repartition("lang", "block").withColumn("place", place).select(
         "*", (F.col("place") % BLOCK_WORDS).cast("long").alias("bit"), F.floor(F.col("place") / BLOCK_WORDS).alias("layer"))
     placed = scratch_table(spark, "placed-words", counts.drop("docs").join(common, ["lang", "word"]))
 

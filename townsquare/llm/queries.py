@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townsquare.llm import (chat_format, decontaminate, divergence, fingerprints, inner_products, packing, quality, repeats, secret_scan, simhash,
@@ -31,13 +31,20 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's credentials: counts, spans, and a digest of the spans."""
+    """Each document's credentials: counts, spans, and a digest of the spans.
+
+    The ledger of this job is its own: it starts empty, so every text is scanned once.
+    """
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secret_scan.findings(documents, secret_scan.scan_unseen(documents))
-    count = [F.size(F.filter("secret_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{r.kind}")
-             for k, r in enumerate(secret_scan.RULES)]
+    ledger = secret_scan.scan_to_ledger(documents, scratch_path(spark, f"secret-ledger-{uuid.uuid4().hex}"))
+
+    def count(number: int, rule: secret_scan.Rule) -> Column:
+        return F.size(F.filter("secret_spans", lambda s: s["kind"] == number)).cast("long").alias(f"n_{rule.kind}")
+
     spans = secret_scan.span_text(F.col("secret_spans"))
-    return found.select("doc_id", *count, F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+    return secret_scan.findings(documents, ledger).select(
+        "doc_id", *[count(i, rule) for i, rule in enumerate(secret_scan.RULES)],
+        F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:int,kind:int,rule:string,end:int>>"
-LEDGER = f"blob_id string, rules array<string>, spans {SPANS}"
+#: A match's place in characters and in bytes of UTF-8, ends exclusive.
+SPAN = "struct<start:int,end:int,rule:string,start_byte:int,end_byte:int>"
+LEDGER = f"blob_id string, rules array<string>, spans array<{SPAN}>"
+#: What a document gets: also the rule's number, and the byte up to which earlier spans reach.
+FOUND = "array<struct<start:int,kind:int,rule:string,end:int,start_byte:int,end_byte:int,clear_byte:int>>"
+_PART = "struct<rule:string,gap:int,gap_bytes:int,size:int,size_bytes:int,kept:boolean>"
 
 
 @dataclass(frozen=True)
@@ -52,28 +56,19 @@ def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def rule_spans(text: Column, rule: Rule, order: int) -> Column:
-    """Spans of ``rule`` in ``text``: leftmost matches that don't overlap, in code points, end exclusive.
+def rule_parts(text: Column, rule: Rule) -> Column:
+    """``text`` cut at leftmost matches of ``rule`` that don't overlap: for each the length of the gap before it and its own.
 
-    A match's place is the length of all that precedes it: the gaps that
-    splitting at the pattern leaves, and the earlier matches.
+    The last part is the gap after all matches.  A text without matches has no parts.
     """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value)) if rule.value else matches
-    gaps = F.transform(F.split(text, rule.pattern, -1), lambda g: F.length(g))
-    parts = F.arrays_zip(gaps.alias("gap"), F.transform(matches, lambda m: F.length(m)).alias("size"),
-                         F.transform(values, lambda v: F.length(v) >= rule.least).alias("kept"))
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(order).alias("kind"), F.lit(rule.name).alias("rule"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(part["kept"], F.concat(done["spans"], span)).otherwise(done["spans"]).cast(SPANS).alias("spans"))
-
-    none = F.array().cast(SPANS)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    zipped = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
+    parts = F.transform(zipped, lambda p: F.struct(
+        F.lit(rule.name).alias("rule"), F.length(p["gap"]).alias("gap"), F.octet_length(p["gap"]).alias("gap_bytes"), F.length(p["match"]).alias("size"),
+        F.octet_length(p["match"]).alias("size_bytes"), (F.length(p["value"]) >= rule.least).alias("kept")))
+    return F.when(text.rlike(rule.pattern), parts).otherwise(F.array()).cast(f"array<{_PART}>")
 
 
 def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES,
@@ -92,29 +87,46 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: Se
         seen = ledger.groupBy("blob_id").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
         pending = blobs.join(seen, "blob_id", "left").withColumn(
             "rules", F.when(F.col("seen").isNull(), names).otherwise(F.array_except(names, "seen"))).filter(F.size("rules") > 0)
-    none = F.array().cast(SPANS)
-    spans = [F.when(F.array_contains("rules", r.name), rule_spans(F.col("text"), r, i)).otherwise(none) for i, r in enumerate(rules)]
-    return pending.select("blob_id", "rules", F.array_sort(F.concat(*spans)).alias("spans"))
+    none = F.array().cast(f"array<{_PART}>")
+    parts = F.concat(*[F.when(F.array_contains("rules", r.name), rule_parts(F.col("text"), r)).otherwise(none) for r in rules])
+    rows = pending.select("blob_id", "rules", F.posexplode_outer(parts).alias("place", "part")).select("blob_id", "rules", "place", "part.*")
+    # A match ends where all gaps and matches up to it end.
+    so_far = Window.partitionBy("blob_id", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    ends = [F.sum(F.col(gap) + F.coalesce(size, F.lit(0))).over(so_far) for gap, size in (("gap", "size"), ("gap_bytes", "size_bytes"))]
+    placed = rows.withColumn("end", ends[0]).withColumn("end_byte", ends[1])
+    span = F.struct(F.col("end") - F.col("size"), "end", "rule", F.col("end_byte") - F.col("size_bytes"), "end_byte").cast(SPAN)
+    return placed.groupBy("blob_id").agg(F.any_value("rules").alias("rules"), F.collect_list(F.when(F.col("kept"), span)).alias("spans"))
+
+
+def scan_to_ledger(documents: DataFrame, path: str, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
+    """The ledger kept as a Parquet table at ``path``, after a scan of what it hadn't seen; the first scan creates it."""
+    spark = documents.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(path)
+    scan_unseen(documents, spark.read.schema(LEDGER).parquet(path), rules, text_col).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
 
 
 def findings(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
     """``documents`` with the column ``secret_spans``: what the current rule versions found in each text.
 
-    Spans are structs (start, kind, rule, end) by start, then by the order of
-    ``rules``.  Texts without secrets, empty and NULL ones among them, have an
-    empty array.  A column of that name is replaced.
+    Spans are structs (see FOUND) by start, then by the order of ``rules``.
+    Texts without secrets, empty and NULL ones among them, have an empty array.
+    What the ledger holds twice counts once.  A column of that name is replaced.
     """
     current = F.array(*[F.lit(r.name) for r in rules])
-    found = (ledger.select("blob_id", F.filter("spans", lambda s: F.array_contains(current, s["rule"])).alias("spans"))
-             .filter(F.size("spans") > 0).groupBy("blob_id")
-             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("secret_spans")))
+    spans = (ledger.select("blob_id", F.explode("spans").alias("span")).select("blob_id", "span.*")
+             .withColumn("kind", F.array_position(current, F.col("rule")) - 1).filter("kind >= 0").repartition("blob_id").distinct())
+    before = Window.partitionBy("blob_id").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("clear_byte", F.coalesce(F.max("end_byte").over(before), F.lit(0)))
+    found = spans.groupBy("blob_id").agg(F.sort_array(F.collect_list(
+        F.struct("start", "kind", "rule", "end", "start_byte", "end_byte", "clear_byte"))).cast(FOUND).alias("secret_spans"))
     key = "_blob"
     while key in documents.columns:
         key += "_"
     # The key is a column of its own, so that a text nobody reads further isn't shuffled with it.
     keyed = documents.drop("secret_spans").withColumn(key, blob_id(F.col(text_col)))
     joined = keyed.join(found.withColumnRenamed("blob_id", key), key, "left")
-    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).drop(key)
+    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(FOUND))).drop(key)
 
 
 def span_text(spans: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -124,13 +136,19 @@ def span_text(spans: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every span, or run of overlapping spans, replaced by ``mark``."""
+    """``text`` with every span, or run of overlapping spans, replaced by ``mark``.
+
+    ``spans`` are those of :func:`findings`.  Pieces between them are cut out by bytes, which needs no count of characters.
+    """
+
+    def piece(whole: Column, start: Column, end: Column) -> Column:
+        return F.substring(whole, start + 1, end - start).cast("string")
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        more = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), more.alias("out"))
+    def joined(whole: Column) -> Column:
+        kept = F.transform(spans, lambda s: F.when(s["start_byte"] >= s["clear_byte"], F.concat(
+            piece(whole, s["clear_byte"], s["start_byte"]), F.lit(mark))).otherwise(F.lit("")))
+        rest = piece(whole, F.array_max(F.transform(spans, lambda s: s["end_byte"])), F.octet_length(whole))
+        return F.concat(F.array_join(kept, ""), rest)
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))))
+    # As an array's element the text's bytes are taken once, not for each span.
+    return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(text.cast("binary")), joined)[0])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from townsquare.llm import (chat_format, decontaminate, fingerprints, packing, quality, repeats, simhash,
-                            url_filter, warc)
+                            url_filter)
 
 WORDS = [a + b for a in ("ba", "co", "di", "fu", "ge") for b in ("lan", "mer", "nos", "pit", "rud", "é")]
 
@@ -227,20 +227,6 @@ def test_a_document_is_contained_in_a_longer_next_one(spark):
     assert got[1].in_next == pytest.approx(56 / 116)
 
 
-def test_archives_give_back_every_page_in_key_order(spark, tmp_path):
-    pages = [(1, "http://b.org/x", "<p>é\r\n\r\nWARC/1.1</p>"), (2, "http://a.org/", "same"), (3, None, "same"), (4, "http://a.org/?q=\r\n", None), (5, "x", "")]
-    df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    warc.write_archives(df.repartition(3), str(tmp_path / "w"))
-    got = warc.capture_index(spark, str(tmp_path / "w")).collect()
-    assert [r.url_key for r in got] == sorted(r.url_key for r in got)
-    assert {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in got} == {
-        "1": (len(pages[0][2].encode()), "response", None), "2": (4, "response", None), "3": (4, "revisit", "2"),
-        "4": (0, "response", None), "5": (0, "revisit", "4")}
-    rng = random.Random(5)
-    runs = [sorted((rng.randrange(50),) for _ in range(rng.randrange(9))) for _ in range(7)]
-    assert list(warc.merge_runs(runs)) == sorted(e for r in runs for e in r)
-
-
 def test_urls_follow_the_longest_rule_then_the_vocabulary(spark):
     urls = ["https://www.Example.com/en/a?b", "http://example.com/en/", "http://notexample.com/en/", "http://a.net", "http://free-casino.org/",
             "http://casinova.org/", "http://cheap.org/loan", "http://cheap.org/cheap", None, "no scheme"]

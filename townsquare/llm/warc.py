@@ -1,17 +1,19 @@
 """WARC archives of web pages, and a capture index merged from them.
 
-Pages are written as WARC/1.1 records by Spark's text writer, to any file
-system it reaches.  A page whose payload was stored before becomes a revisit
-record that names the response.  Reading an archive gives its captures as a run
-sorted by URL key and time; the runs of all archives are dealt out by key
-ranges and merged in each range by a loser tree, so the index is in one global
-order.
+Pages are written as gzipped WARC/1.1 records by Spark's text writer, to any
+file system it reaches.  A page whose payload was stored before becomes a
+revisit record that names the response.  Reading an archive record by record
+gives its captures as a run sorted by URL key and time.  The runs of all
+archives are written, dealt out by key ranges of bounded size and merged in each
+range by a loser tree, so the index is in one global order.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -19,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsquare.session import checkpoint_dir
+from townsquare.session import scratch_table
 
-#: Records of one archive file, which is read as a whole.
-ARCHIVE_RECORDS = 2_000
+#: Bytes of records, before compression, after which a new archive file begins.
+ARCHIVE_BYTES = 64 << 20
+#: Index entries that one task merges, about.
+RANGE_ENTRIES = 250_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BREAK = "\r\n"
 _ENTRY = ("url_key string, captured_at string, page_id string, archive string, offset long, payload_bytes long, "
@@ -45,7 +49,7 @@ def record(page_id: str, url: str, payload: bytes, sha1: str, refers_to: str | N
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T00:00:00Z") -> None:
-    """Write a record per row of ``pages`` (page_id, url, html) below ``path``.
+    """Write a record per row of ``pages`` (page_id, url, html) to gzipped archives below ``path``.
 
     Of pages with equal payloads the one with the smallest page_id is the
     response; rows that repeat that id are responses too.  NULL html and urls
@@ -57,14 +61,19 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = size = 0
         for batch in batches:
-            out = [record(str(page), url, html, sha1, None if page == of else str(of), captured_at)
-                   for page, url, html, sha1, of in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["value"])
+            out = []
+            for page, url, html, sha1, of in zip(*(c.to_pylist() for c in batch.columns)):
+                if size > ARCHIVE_BYTES:
+                    archive, size = archive + 1, 0
+                out.append((archive, record(str(page), url, html, sha1, None if page == of else str(of), captured_at)))
+                size += len(html)
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in out], pa.int32()), pa.array([r[1] for r in out], pa.string())], ["archive", "value"])
 
     joined = rows.join(first, "sha1").select("page_id", "url", "html", "sha1", "first")
-    (joined.mapInArrow(write, "value string").write.option("lineSep", _BREAK * 2)
-     .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
+    (joined.mapInArrow(write, "archive int, value string").write.partitionBy("archive")
+     .option("lineSep", _BREAK * 2).option("compression", "gzip").text(path))
 
 
 def url_key(url: str) -> str:
@@ -75,20 +84,24 @@ def url_key(url: str) -> str:
 
 
 def captures(archive: str, content: bytes) -> list[tuple]:
-    """An archive's index entries, sorted by URL key, time and page."""
+    """A gzipped archive's index entries, sorted by URL key, time and page; offsets are those of the unpacked archive."""
     at, run = 0, []
-    while at < len(content):
-        head = content.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in content[at:head].decode().split(_BREAK)[1:])
-        end = head + 4 + int(fields["Content-Length"])
-        http, _, payload = content[head + 4:end].partition(b"\r\n\r\n")
-        kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        size = int(http.rpartition(b"Content-Length: ")[2])
-        if kind == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-            raise ValueError(f"damaged record at {at} in {archive}")
-        named = [fields.get(f, "").removeprefix("<urn:page:").removesuffix(">") or None for f in ("WARC-Record-ID", "WARC-Refers-To")]
-        run.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], named[0], archive, at, size, digest, kind, named[1]))
-        at = end + 4
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as records:
+        while line := records.readline():
+            size, fields = len(line), {}
+            while (line := records.readline()) != b"\r\n":
+                size += len(line)
+                name, _, value = line.decode().rstrip(_BREAK).partition(": ")
+                fields[name] = value
+            block = records.read(int(fields["Content-Length"]))
+            http, _, payload = block.partition(b"\r\n\r\n")
+            kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
+            length = int(http.rpartition(b"Content-Length: ")[2])
+            if kind == "response" and (len(payload) != length or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+                raise ValueError(f"damaged record at {at} in {archive}")
+            named = [fields.get(f, "").removeprefix("<urn:page:").removesuffix(">") or None for f in ("WARC-Record-ID", "WARC-Refers-To")]
+            run.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], named[0], archive, at, length, digest, kind, named[1]))
+            at += size + 2 + len(block) + len(records.read(4))
     return sorted(run)
 
 
@@ -132,7 +145,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column(0), batch.column(1)):
-                yield _batch(captures(archive.as_py().rpartition("/")[2], content.as_py()))
+                yield _batch(captures("/".join(archive.as_py().split("/")[-2:]), content.as_py()))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, list[tuple]] = {}
@@ -151,8 +164,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         types = [pa.int64() if " long" in part else pa.string() for part in _ENTRY.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([e[i] for e in entries], t) for i, t in enumerate(types)], _NAMES)
 
-    checkpoint_dir(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    runs = files.mapInArrow(read, _ENTRY).checkpoint()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+    runs = scratch_table(spark, "capture-runs", files.mapInArrow(read, _ENTRY))
     order = ["url_key", "captured_at", "page_id", "archive", "offset"]
-    return runs.repartitionByRange(*order).sortWithinPartitions("archive", *order).mapInArrow(merge, _ENTRY)
+    ranges = 1 + runs.count() // RANGE_ENTRIES
+    return runs.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order).mapInArrow(merge, _ENTRY)

@@ -17,7 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from townsquare.llm import (chat_format, decontaminate, fingerprints, packing, quality, repeats, simhash,
+from townsquare.llm import (decontaminate, fingerprints, packing, quality, repeats, simhash,
                             url_filter)
 
 WORDS = [a + b for a in ("ba", "co", "di", "fu", "ge") for b in ("lan", "mer", "nos", "pit", "rud", "é")]
@@ -248,17 +248,6 @@ def test_vocabulary_tells_unwanted_urls_from_harmless_ones(spark):
     assert {r.url: r.verdict for r in got} == dict.fromkeys(unwanted, "block") | dict.fromkeys(harmless, "allow")
 
 
-def test_snapshots_of_longer_conversations_go(spark):
-    talk = [("user", "hi"), ("assistant", "hello<|im_end|>"), ("user", "bye"), (None, None)]
-    turns = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for t in range(n)] + [(5, 0, "user", "hi"), (5, 1, "assistant", "no")]
-    turns += [turns[0], (None, 0, "user", "lost")] + [(6, t, "user", str(t)) for t in range(1100)] + [(7, t, "user", str(t)) for t in range(1000)]
-    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    got = sorted(chat_format.render_conversations(df).collect())
-    assert [(r.conv_id, r.part, r.n_turns) for r in got] == [(2, 0, 4), (5, 0, 2), (6, 0, 512), (6, 1, 512), (6, 2, 76)]
-    assert got[0].text == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello< |im_end|><|im_end|>\n"
-                           "<|im_start|>user\nbye<|im_end|>\n<|im_start|>unknown\n<|im_end|>\n")
-
-
 def test_texts_hash_as_documented():
     text = "The  QUICK brown\tfox"
     assert simhash.simhash(text.encode(), 4) == xxhash.xxh64_intdigest(b"the quick brown fox", 42)

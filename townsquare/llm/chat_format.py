@@ -7,9 +7,8 @@ conversation whose last rolling hash is another's at an earlier turn is a
 snapshot of it; an anti join leaves the maximal conversations, which are then
 rendered.
 
-Long conversations are worked on, and returned, in parts of PART_TURNS turn
-numbers, so that none has to fit one task.  All work is done by DataFrame
-functions.
+Conversations are hashed in parts of PART_TURNS turn numbers, so that a long one
+is spread over tasks.  All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -43,37 +42,37 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
         "conv_id", "part", "turn", *[F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in _HASHES])
 
 
-def maximal_parts(turns: DataFrame) -> DataFrame:
-    """(conv_id, part) of the conversations that are no beginning of another; of equal ones, the smallest conv_id."""
+def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """conv_id of the conversations that are no beginning of another; of equal ones, the smallest."""
     rolling = prefix_hashes(turns)
     last = rolling.groupBy("conv_id").agg(F.max(F.struct("turn", *_HASHES)).alias("last"))
     whole = last.groupBy("last").agg(F.min("conv_id").alias("conv_id"))
     ends = last.select("conv_id", F.col("last.turn").alias("end"))
     inner = rolling.join(ends, "conv_id").filter(F.col("turn") < F.col("end")).select(F.struct("turn", *_HASHES).alias("last")).distinct()
-    kept = whole.join(inner, "last", "left_anti").select("conv_id")
-    return rolling.select("conv_id", "part").distinct().join(kept, "conv_id", "left_semi")
+    return whole.join(inner, "last", "left_anti").select("conv_id")
 
 
 def render_conversations(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
-    """Maximal conversations as text: one row (conv_id, part, n_turns, text) per PART_TURNS turn numbers.
-
-    A turn becomes ``start`` role, line break, text, ``end``, line break;
-    texts of a conversation's parts follow each other.  Markers inside a text
-    are broken up, so it can't end its turn.  Repeated rows count once, and
-    different rows of one turn follow each other by role and text.  A NULL turn
-    comes first, a NULL role is ``unknown``, a NULL text is empty, and rows
-    with a NULL conv_id are left out, since they belong to no conversation.
-    Other columns are not read.
+    """Maximal conversations as text: one row (conv_id, n_turns, text) for each, however long.
+
+    A turn becomes ``start`` role, line break, text, ``end``, line break.
+    Markers inside a role or text are broken up, so neither can end its turn or
+    begin another.  Repeated rows count once, and different rows of one turn
+    follow each other by role and text.  A NULL turn comes first, a NULL role is
+    ``unknown``, a NULL text is empty, and rows with a NULL conv_id are left
+    out, since they belong to no conversation.  Other columns are not read.
     """
     own = turns.select("conv_id", "turn", "role", "text").filter(F.col("conv_id").isNotNull())
-    grouped = own.groupBy("conv_id", _part(F.col("turn")).alias("part")).agg(
+    grouped = own.join(maximal_conversations(own), "conv_id", "left_semi").groupBy("conv_id").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
 
-    def rendered(turn: Column) -> Column:
-        text = F.coalesce(turn["text"], F.lit(""))
+    def harmless(text: Column) -> Column:
         for mark in (start, end):
             text = F.replace(text, F.lit(mark), F.lit(mark[:1] + " " + mark[1:]))
-        return F.concat(F.lit(start), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"), text, F.lit(end + "\n"))
+        return text
+
+    def rendered(turn: Column) -> Column:
+        role, text = F.coalesce(turn["role"], F.lit("unknown")), F.coalesce(turn["text"], F.lit(""))
+        return F.concat(F.lit(start), harmless(role), F.lit("\n"), harmless(text), F.lit(end + "\n"))
 
-    return grouped.join(maximal_parts(own), ["conv_id", "part"], "left_semi").select(
-        "conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", rendered), "").alias("text"))
+    return grouped.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", rendered), "").alias("text"))

@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -150,3 +152,51 @@ def comment_volume_forecast(comments: DataFrame, horizon_days: int = 28) -> Data
                                                          regParam=0.1)]).fit(train)
     return model.transform(future).select(
         "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_comments"))
+
+
+#: The quarter whose activity is predicted.
+QUARTER_START = dt.datetime(2025, 10, 1)
+#: Days before a quarter over which recent activity is counted.
+RECENT_DAYS = (30, 91, 365)
+
+
+def _activity_before(users: DataFrame, activity: DataFrame, start: dt.datetime) -> DataFrame:
+    """What is known of each user registered before ``start``: counts of earlier activity, and times since."""
+    at = F.lit(start).cast("timestamp_ntz")
+    age = F.datediff(at, "publishDate")
+    known = activity.filter(F.col("publishDate") < at).groupBy("ownerId").agg(
+        F.sum("is_post").alias("posts"), F.count(F.lit(1)).alias("all"), F.min(age).alias("since_last"), F.count_distinct(F.trunc("publishDate", "month")).alias("months"),
+        *[F.count(F.when(age <= days, 1)).alias(f"last_{days}") for days in RECENT_DAYS])
+    counts = ["posts", "all", "months", *[f"last_{days}" for days in RECENT_DAYS]]
+    member_days = F.datediff(at, "registerDate")
+    features = [F.log1p(F.coalesce(c, F.lit(0)).cast("double")).alias(c) for c in counts]
+    return users.filter(F.col("registerDate") < at).join(known, users["id"] == known["ownerId"], "left").select(
+        "id", *features, F.log1p(F.coalesce("since_last", member_days).cast("double")).alias("since_last"),
+        F.log1p(member_days.cast("double")).alias("member"), (F.coalesce("all", F.lit(0)) / (member_days + 30)).alias("rate"))
+
+
+def returning_users(users: DataFrame, posts: DataFrame, comments: DataFrame, start: dt.datetime = QUARTER_START) -> DataFrame:
+    """How likely each user registered before ``start`` is to post or comment in the quarter from then on.
+
+    A logistic regression learns from the quarters before: what was known of
+    each user at a quarter's start, and whether they were active in it.  Nothing
+    published from ``start`` on is read.
+    """
+    activity = posts.select("ownerId", "publishDate", F.lit(1).alias("is_post")).unionByName(
+        comments.select("ownerId", "publishDate", F.lit(0).alias("is_post"))).filter(
+        F.col("ownerId").isNotNull() & (F.col("publishDate") < F.lit(start).cast("timestamp_ntz")))
+    people = users.select("id", "registerDate")
+    checkpoint_dir(users.sparkSession)
+    activity, people = activity.checkpoint(), people.checkpoint()
+
+    learned = None
+    for back in (1, 2, 3, 4):
+        month = start.year * 12 + start.month - 1 - 3 * back
+        began, ended = (dt.datetime(m // 12, m % 12 + 1, 1) for m in (month, month + 3))
+        active = activity.filter(F.col("publishDate").between(F.lit(began).cast("timestamp_ntz"), F.lit(ended - dt.timedelta(seconds=1)).cast("timestamp_ntz")))
+        known = _activity_before(people, activity, began).join(active.select(F.col("ownerId").alias("id"), F.lit(1.0).alias("label")).distinct(), "id", "left").fillna(0.0, ["label"])
+        learned = known if learned is None else learned.union(known)
+    scored = _activity_before(people, activity, start)
+    assembler = VectorAssembler(inputCols=scored.columns[1:], outputCol="features")
+    model = Pipeline(stages=[assembler, LogisticRegression(regParam=0.01, standardization=True)]).fit(learned)
+    return model.transform(scored).select(F.col("id").alias("user_id"), vector_to_array("probability")[1].alias("score"))

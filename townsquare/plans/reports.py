@@ -16,7 +16,10 @@ from townsquare.operators import (
     activity,
     analytics,
     approximate,
+    attention,
+    dashboard,
     graph,
+    history,
     integrity,
     messages,
     models,
@@ -281,8 +284,28 @@ def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return integrity.late_arrivals(t.comment_records(spark, d))
 
 
+def refresh_audit(spark: SparkSession, d: str) -> DataFrame:
+    return refresh.refresh_audit(*_records(spark, d).values())
+
+
 # Users ------------------------------------------------------------------------------
 
+def user_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.record_versions(t.user_records(spark, d))
+
+
+def activity_dashboard(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.activity_dashboard(t.clean_users(spark, d), t.clean_posts(spark, d), t.clean_comments(spark, d))
+
+
+def comment_bursts(spark: SparkSession, d: str) -> DataFrame:
+    return attention.comment_bursts(t.clean_posts(spark, d), t.clean_comments(spark, d))
+
+
+def user_feeds(spark: SparkSession, d: str) -> DataFrame:
+    return attention.user_feeds(t.clean_posts(spark, d), t.clean_comments(spark, d))
+
+
 def possible_duplicate_users(spark: SparkSession, d: str) -> DataFrame:
     return people.possible_duplicate_users(t.clean_users(spark, d))
 
@@ -397,3 +420,7 @@ def post_topic_clusters(spark: SparkSession, d: str) -> DataFrame:
 
 def comment_volume_forecast(spark: SparkSession, d: str) -> DataFrame:
     return models.comment_volume_forecast(t.clean_comments(spark, d))
+
+
+def returning_users(spark: SparkSession, d: str) -> DataFrame:
+    return models.returning_users(t.clean_users(spark, d), t.clean_posts(spark, d), t.clean_comments(spark, d))

@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, duck, tables_dir
 from townsquare.operators import analytics
 from townsquare.plans import reports
@@ -35,6 +39,56 @@ def test_page_ingest_matches_batch_decode(spark):
     assert streamed == batch
 
 
+def test_notifications_match_sql(spark):
+    folder = tables_dir("odd")
+    assert_same_rows(reports.stream_notifications(spark, folder), jobs.NOTIFICATIONS_SQL, duck(folder))
+
+
+def _arrivals(spark, folder, table, parts, key="seq"):
+    """A table's records in files by ranges of ``key``, as functions that let one more file arrive in a new landing folder."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    records = t.read_table(spark, folder, table)
+    order = F.ntile(parts).over(Window.orderBy(key))
+    records.withColumn("_part", order).repartition(parts, "_part").write.partitionBy("_part").parquet(os.path.join(landing, "all"))
+
+    def arrive(part):
+        spark.read.schema(records.schema).parquet(os.path.join(landing, "all", f"_part={part}")).coalesce(1).write.mode("append").parquet(os.path.join(landing, "in"))
+
+    os.makedirs(os.path.join(landing, "in"))
+    return os.path.join(landing, "in"), records.schema, arrive
+
+
+@pytest.mark.parametrize("restarts", [True, False])
+def test_counts_are_the_same_for_records_that_arrive_last_first(spark, restarts):
+    folder, run = tables_dir("odd"), tempfile.mkdtemp(prefix="stream-")
+    landing, schema, arrive = _arrivals(spark, folder, "comment_records", 4, "seq")
+
+    def go_on():
+        records = jobs.record_stream(spark, landing, schema, max_files_per_trigger=1)
+        jobs.comment_counts_per_post(records, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+
+    for part in (4, 2, 3, 1):
+        arrive(part)
+        if restarts:
+            go_on()
+    go_on()
+    assert_same_rows(jobs.current_comment_counts(spark, f"{run}/out"), jobs.COMMENT_COUNTS_PER_POST_SQL, duck(folder))
+
+
+@pytest.mark.parametrize("first", ["comment_records", "post_records"])
+def test_notifications_wait_for_the_other_side(spark, first):
+    """All of one side arrives and is processed before anything of the other, which then comes in two runs."""
+    folder, run = tables_dir("odd"), tempfile.mkdtemp(prefix="stream-")
+    sides = {table: _arrivals(spark, folder, table, 2) for table in ("post_records", "comment_records")}
+    second = next(table for table in sides if table != first)
+    for table, part in ((first, 1), (first, 2), (second, 1), (second, 2)):
+        sides[table][2](part)
+        if (table, part) != (first, 1):
+            posts, comments = (jobs.record_stream(spark, landing, schema, max_files_per_trigger=1) for landing, schema, _ in sides.values())
+            jobs.notifications(posts, comments, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{run}/out"), jobs.NOTIFICATIONS_SQL, duck(folder))
+
+
 def _land_in_parts(spark, folder: str, parts: int) -> str:
     """Split the landed comment records into ``parts`` files by seq range, landed one by one."""
     landing = tempfile.mkdtemp(prefix="landing-")
@@ -68,5 +122,5 @@ def test_dedup_any_batching_and_restart(spark):
             continue
         stream = jobs.record_stream(spark, stream_in, schema, "*.parquet", max_files_per_trigger=1)
         jobs.dedup_comments(stream, output, checkpoint).awaitTermination()
-    result = spark.read.schema(schema).parquet(output)
+    result = jobs.appended(spark, output, schema)
     assert_same_rows(result, jobs.DEDUP_COMMENTS_SQL, duck(folder))

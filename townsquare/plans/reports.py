@@ -375,20 +375,26 @@ def stream_dedup_comments(spark: SparkSession, d: str) -> DataFrame:
     output, checkpoint = _stream_run(spark, "dedup_comments")
     records = _landed_stream(spark, d, t.COMMENT_RECORDS)
     stream_jobs.dedup_comments(records, output, checkpoint).awaitTermination()
-    return spark.read.schema(records.schema).parquet(output)
+    return stream_jobs.appended(spark, output, records.schema)
 
 
 def stream_comment_counts_per_post(spark: SparkSession, d: str) -> DataFrame:
     output, checkpoint = _stream_run(spark, "comment_counts_per_post")
     stream_jobs.comment_counts_per_post(
         _landed_stream(spark, d, t.COMMENT_RECORDS), output, checkpoint).awaitTermination()
-    return spark.read.parquet(output).select("post", "comments", "first_seen")
+    return stream_jobs.current_comment_counts(spark, output)
 
 
 def stream_daily_new_users(spark: SparkSession, d: str) -> DataFrame:
     output, checkpoint = _stream_run(spark, "daily_new_users")
     stream_jobs.daily_new_users(_landed_stream(spark, d, t.USER_RECORDS), output, checkpoint).awaitTermination()
-    return spark.read.parquet(output).select("date_added", "new_users")
+    return stream_jobs.current_daily_new_users(spark, output)
+
+
+def stream_notifications(spark: SparkSession, d: str) -> DataFrame:
+    output, checkpoint = _stream_run(spark, "notifications")
+    stream_jobs.notifications(_landed_stream(spark, d, t.POST_RECORDS), _landed_stream(spark, d, t.COMMENT_RECORDS), output, checkpoint).awaitTermination()
+    return spark.read.schema("comment_id string, post_id string, recipient string, sender string, message string, publishDate timestamp_ntz").parquet(output)
 
 
 def stream_hourly_comments_watermark(spark: SparkSession, d: str) -> DataFrame:

@@ -10,10 +10,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from townsquare import sinks
 from townsquare.plans import refresh
 from townsquare.sources import pages, service
 
-ANSWERS = "recording_id string, path string, attempt int, status int, body string"
+ANSWERS = "recording_id string, path string, attempt int, status int, body string, answer_id bigint"
 
 
 def listing(entity, number, records):
@@ -39,7 +40,7 @@ def answers():
     rows += [("r", "/user/u1", 1, 200, '{"id": "u1", "firstN'), ("r", "/user/u1", 3, 200, '{"id": "u1", "firstName": "Changed"}'),
              ("r", "/user/u2", 1, 404, '{"error": "not found"}'), ("r", "/post/p1", 1, 200, '{"error": "busy"}'),
              ("r", listing("user", 1, [])[0], 1, 500, "<html>")]
-    return rows
+    return [(*row, i) for i, row in enumerate(rows)]
 
 
 def stored(frame):
@@ -69,7 +70,7 @@ def test_a_refresh_stores_first_usable_answers_and_keeps_tables_when_a_page_is_l
 
 
 def test_calls_give_what_a_recording_gives(spark):
-    known = {path: (status, body) for _, path, attempt, status, body in answers() if attempt == 2}
+    known = {path: (status, body) for _, path, attempt, status, body, _ in answers() if attempt == 2}
 
     def get(_service, path):
         return known.get(path, (404, ""))
@@ -100,3 +101,72 @@ def test_a_failed_write_or_check_leaves_all_tables(spark):
     assert spark.table("together_test.posts").first().likes == 1
     refresh.publish(people, posts, comments, "together_test")
     assert spark.table("together_test.posts").first().likes == 2
+
+
+def test_a_set_of_tables_is_switched_in_one_step(spark):
+    """Between writing and switching, readers have the old rows of every table; a table is never missing."""
+    def numbered(n):
+        return {name: spark.range(n).withColumn(name, F.lit(n)) for name in ("ones", "twos")}
+
+    def seen():
+        return {name: spark.table(f"switch_test.{name}").count() for name in ("ones", "twos")}
+
+    sinks.replace_together(numbered(1), "switch_test")
+    assert seen() == {"ones": 1, "twos": 1}
+    pinned = sinks.read_together(spark, "switch_test", ("ones", "twos"))
+    version = sinks.add_version(numbered(2), "switch_test")
+    assert seen() == {"ones": 1, "twos": 1}
+    sinks.switch_version(spark, "switch_test", ("ones", "twos"), version)
+    assert seen() == {"ones": 2, "twos": 2} and [df.count() for df in pinned.values()] == [1, 1]
+    wider = {name: df.withColumn("more", F.lit("x")) for name, df in numbered(3).items()}
+    version = sinks.add_version(wider, "switch_test")
+    assert seen() == {"ones": 2, "twos": 2}
+    sinks.switch_version(spark, "switch_test", wider, version)
+    assert seen() == {"ones": 3, "twos": 3} and spark.table("switch_test.ones").columns == ["id", "ones", "more"]
+
+
+def test_a_stopped_fetch_goes_on_and_asks_for_nothing_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(service, "FIRST_PAGES", 2)
+    pages_of = {entity: [[{"id": f"{entity}{page}-{i}"} for i in range(3)] for page in range(9)] + [[], [{"id": "beyond"}]] for entity in service.PAGE_LIMITS}
+    known = dict(listing(entity, page, records) for entity, own in pages_of.items() for page, records in enumerate(own))
+    known |= {f"/{entity}/{r['id']}": json.dumps(r) for entity in service.DETAILED for page in pages_of[entity] for r in page}
+    rows = [("r", path, 1, 500, "busy", 2 * i) for i, path in enumerate(known)] + [("r", path, 2, 200, body, 2 * i + 1) for i, (path, body) in enumerate(known.items())]
+    recorded = spark.createDataFrame(rows, ANSWERS)
+    services, asked = spark.createDataFrame([("r",)], "service string"), []
+    source = service.from_recording(recorded)
+
+    def answer(requests):
+        asked.extend(r.path for r in requests.collect())
+        return source(requests)
+
+    results = []
+    for stop in (0, 1, 3):
+        asked.clear()
+        store = str(tmp_path / str(stop))
+        assert not service.fetch_into(services, answer, store, most_rounds=stop)
+        assert service.fetch_into(services, answer, store)
+        assert len(asked) == len(set(asked)) and not any("beyond" in path for path in asked)
+        assert sum("page=" in path for path in asked) <= 3 * 15
+        results.append(sorted(map(tuple, service.fetched(spark, store).select("path", "requests", "answer_id", "body").collect())))
+    assert results[0] == results[1] == results[2]
+    assert {path for path, *_ in results[0]} == {path for path in known if "beyond" not in path and "page=10" not in path}
+    assert all(requests == 2 and known[path] == body for path, requests, _, body in results[0])
+
+
+def test_updates_replace_rows_by_id_and_the_rest_stays(spark):
+    recorded = spark.createDataFrame(answers(), ANSWERS)
+    services = recorded.select(F.col("recording_id").alias("service"))
+    no = F.lit(None).cast("string")
+    time = F.lit(None).cast("timestamp_ntz")
+    people = spark.createDataFrame([("u1", "Old"), ("u2", "Stays")], "id string, firstName string").select(
+        *[c if c in ("id", "firstName") else (time if c.endswith("Date") or c == "dateOfBirth" else no).alias(c) for c in refresh.cleaning.USER_COLUMNS])
+    posts = spark.createDataFrame([("p2", "u2", 7), ("p1", "u2", 7)], "id string, ownerId string, likes bigint").select(
+        "id", "ownerId", "likes", F.array(F.lit("t")).alias("tags"), *[no.alias(c) for c in ("text", "image", "link")], time.alias("publishDate"))
+    comments = spark.createDataFrame([("c2", "u1")], "id string, ownerId string").select("id", F.lit("old").alias("message"), no.alias("post"), "ownerId", time.alias("publishDate"))
+    refresh.publish(people, posts, comments, "updates_test")
+    for _ in range(2):  # the same fetch again changes nothing
+        rows = stored(refresh.incremental_refresh(services, service.from_recording(recorded), "updates_test"))
+        assert {(key, r.firstName or r.likes or r.message) for key, r in rows.items()} == {
+            (("users", "u1"), "Ann"), (("users", "u2"), "Stays"), (("users", "u3"), None), (("posts", "p1"), 3), (("posts", "p2"), 7), (("posts", "p3"), 1),
+            (("comments", "c1"), "first"), (("comments", "c2"), "old")}
+    assert spark.table("updates_test.quarantine").count() == 0

@@ -6,29 +6,41 @@ Requests are rows, so Spark spreads them over its tasks.  What answers them is
 passed in: :func:`over_http` calls a service, :func:`from_recording` looks
 answers up in a table of recorded ones.
 
+Answers are stored as they come, round by round, and what to ask for next is
+found from the stored ones.  So a fetch that is stopped goes on where it was,
+and asks for nothing twice.
+
 An answer is *usable* when its status is 200 and its body is a JSON object that
-holds a ``data`` array (lists) or an ``id`` (details).
+holds a ``data`` array (lists) or the requested ``id`` (details).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townsquare.session import checkpoint_dir
+from townsquare.session import checkpoint_dir, scratch_path
 from townsquare.sources.pages import MissingPages
 
 #: Entities of the service and the length of their list pages.
 PAGE_LIMITS = {"user": 10, "post": 20, "comment": 20}
-#: Pages of each listing that are asked for at first, and the growth of that number from round to round.
-FIRST_PAGES, GROWTH = 64, 8
+#: Entities whose records are also asked for by id.
+DETAILED = ("user", "post")
+#: Pages of each listing that are asked for at first; later rounds ask for half as many as are known.
+FIRST_PAGES = 32
 
-#: Answers requests (service, path): returns service, path and ``content``, the usable body as a variant.
+#: Answers requests (service, path): returns service, path, the number of ``requests`` made, and ``answer_id`` and ``body``
+#: of the usable answer, NULL without one.  Paths that nothing is recorded for may be absent.
 Answer = Callable[[DataFrame], DataFrame]
 
+#: Stored answers.  ``records`` is the number of records of a usable page, ``ids`` are the ids it lists.
+STORED = ("service string, entity string, page int, id string, path string, requests bigint, answer_id bigint, body string, "
+          "records int, ids array<string>")
+
 _OWNER = "struct<id:string>"
 USER_FIELDS = {
     **dict.fromkeys(("id", "title", "firstName", "lastName", "email", "picture", "dateOfBirth", "registerDate", "updatedDate", "phone"), "string"),
@@ -39,26 +51,30 @@ POST_FIELDS = {**dict.fromkeys(("id", "text", "image", "link", "publishDate"), "
 COMMENT_FIELDS = {**dict.fromkeys(("id", "message", "post", "publishDate"), "string"), "owner": _OWNER}
 
 
-def usable_content(path: Column, status: Column, body: Column) -> Column:
-    """The body as a variant, or NULL when the answer isn't usable."""
+def is_usable(path: Column, status: Column, body: Column) -> Column:
+    """Whether an answer is usable; never NULL."""
     content = F.when(status == 200, F.try_parse_json(body))
     whole = F.when(path.contains("/?page="), F.try_variant_get(content, "$.data", "array<variant>").isNotNull()).otherwise(
-        F.try_variant_get(content, "$.id", "string").isNotNull())
-    return F.when(whole, content)
+        F.try_variant_get(content, "$.id", "string") == F.element_at(F.split(path, "/", 3), -1))
+    return F.coalesce(whole, F.lit(False))
 
 
 def from_recording(answers: DataFrame) -> Answer:
-    """Answer from recorded answers (recording_id, path, attempt, status, body).
+    """Answer from recorded answers (recording_id, path, attempt, answer_id, status, body).
 
-    Like a client that repeats a request until it succeeds, it takes the first
-    usable attempt; a path may have been asked for again later.
+    Like a client that repeats a request until it succeeds or hears that there
+    is nothing, it takes attempts in order; a path may have been asked for
+    again later.
     """
-    recorded = answers.select(F.col("recording_id").alias("service"), "path", "attempt", "status", "body")
+    recorded = answers.select(F.col("recording_id").alias("service"), "path", "attempt", "answer_id", "status", "body")
 
     def answer(requests: DataFrame) -> DataFrame:
-        found = recorded.join(requests, ["service", "path"], "left_semi").withColumn(
-            "content", usable_content(F.col("path"), F.col("status"), F.col("body"))).filter(F.col("content").isNotNull())
-        return found.groupBy("service", "path").agg(F.min_by("content", "attempt").alias("content"))
+        in_order = Window.partitionBy("service", "path").orderBy("attempt", "answer_id")
+        tried = recorded.join(requests, ["service", "path"], "left_semi").withColumn("n", F.row_number().over(in_order)).withColumn(
+            "usable", is_usable(F.col("path"), F.col("status"), F.col("body")))
+        last = F.min_by(F.struct("n", F.when(F.col("usable"), F.struct("answer_id", "body")).alias("found")), F.when(F.col("usable") | (F.col("status") == 404), F.col("n")))
+        return tried.groupBy("service", "path").agg(last.alias("last"), F.max("n").alias("all")).select(
+            "service", "path", F.coalesce("last.n", "all").cast("bigint").alias("requests"), "last.found.answer_id", "last.found.body")
 
     return answer
 
@@ -73,61 +89,93 @@ def over_http(get: Callable[[str, str], tuple[int, str]], tasks: int, attempts:
         for batch in batches:
             answers = []
             for service, path in zip(batch["service"], batch["path"]):
-                for _ in range(attempts):
+                for n in range(1, attempts + 1):
                     status, body = get(service, path)
                     if status in (200, 404):
                         break
-                answers.append((service, path, status, body))
-            yield pd.DataFrame(answers, columns=["service", "path", "status", "body"])
+                answers.append((service, path, n, status, body))
+            yield pd.DataFrame(answers, columns=["service", "path", "requests", "status", "body"])
 
     def answer(requests: DataFrame) -> DataFrame:
-        asked = requests.repartition(tasks, "path").mapInPandas(ask, "service string, path string, status int, body string")
-        return asked.select("service", "path", usable_content(F.col("path"), F.col("status"), F.col("body")).alias("content")).filter(
-            F.col("content").isNotNull())
+        asked = requests.repartition(tasks, "path").mapInPandas(ask, "service string, path string, requests bigint, status int, body string")
+        usable = is_usable(F.col("path"), F.col("status"), F.col("body"))
+        return asked.select("service", "path", "requests", F.lit(None).cast("bigint").alias("answer_id"), F.when(usable, F.col("body")).alias("body"))
 
     return answer
 
 
-def list_records(services: DataFrame, answer: Answer) -> DataFrame:
-    """Records of all list pages before each listing's first empty page: service, entity, page, pos, record.
+def _listings(stored: DataFrame) -> DataFrame:
+    """Per listing: how many pages have been asked for, and ``end``, the first page that is empty or unknown to the service."""
+    ends = F.min(F.when((F.col("records") == 0) | (F.col("requests") == 0), F.col("page")))
+    return stored.filter(F.col("page").isNotNull()).groupBy("service", "entity").agg((F.max("page") + 1).alias("known"), ends.alias("end"))
 
-    Pages are asked for in growing blocks, until every listing has ended.
-    :class:`MissingPages` is raised when a page below the empty one stays
-    without a usable answer, or when a listing stops answering before it ends.
-    """
-    checkpoint_dir(services.sparkSession)
+
+def _open_requests(services: DataFrame, stored: DataFrame) -> DataFrame:
+    """What to ask for next: pages after the known ones of listings without an end, and details of listed ids."""
     limits = F.explode(F.create_map(*[F.lit(x) for pair in PAGE_LIMITS.items() for x in pair])).alias("entity", "limit")
-    listings = services.select("service").distinct().select("service", limits)
-    open_listings, first, size, blocks = listings.checkpoint(), 0, FIRST_PAGES, []
-    while not open_listings.isEmpty():
-        asked = open_listings.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(first + size - 1)))).withColumn(
-            "path", F.format_string("/%s/?page=%d&limit=%d", "entity", "page", "limit"))
-        pages = asked.join(answer(asked.select("service", "path")), ["service", "path"]).select(
-            "service", "entity", "limit", "page", F.variant_get("content", "$.data", "array<variant>").alias("data")).checkpoint()
-        ends = pages.groupBy("service", "entity").agg(F.min(F.when(F.size("data") == 0, F.col("page"))).alias("end"))
-        state = open_listings.join(ends, ["service", "entity"], "left").withColumn("until", F.coalesce("end", F.lit(first + size)))
-        kept = pages.join(state.select("service", "entity", "until"), ["service", "entity"]).filter(F.col("page") < F.col("until"))
-        counts = kept.groupBy("service", "entity").agg(F.count(F.lit(1)).alias("n"))
-        lost = state.join(counts, ["service", "entity"], "left").filter(F.coalesce("n", F.lit(0)) < F.col("until") - first)
-        if some := lost.select("service", "entity").limit(20).collect():
-            raise MissingPages(f"list pages without a usable answer: {[tuple(r) for r in some]}")
-        blocks.append(kept)
-        open_listings = state.filter(F.col("end").isNull()).select("service", "entity", "limit").checkpoint()
-        first, size = first + size, size * GROWTH
-    if not blocks:
-        return listings.select("service", "entity", F.lit(0).alias("page"), F.lit(0).alias("pos"), F.parse_json(F.lit("{}")).alias("record")).limit(0)
-    every = blocks[0]
-    for block in blocks[1:]:
-        every = every.union(block)
-    return every.select("service", "entity", "page", F.posexplode("data").alias("pos", "record"))
-
-
-def with_details(listed: DataFrame, answer: Answer) -> DataFrame:
-    """``listed`` records of one entity, each replaced by its detail; those without a usable one go."""
-    asked = listed.withColumn("id", F.try_variant_get("record", "$.id", "string")).filter(F.col("id").isNotNull()).withColumn(
-        "path", F.concat(F.lit("/"), "entity", F.lit("/"), "id"))
-    details = answer(asked.select("service", "path").distinct())
-    return asked.drop("record").join(details.withColumnRenamed("content", "record"), ["service", "path"]).select(*listed.columns)
+    listings = services.select("service").distinct().select("service", limits).join(_listings(stored), ["service", "entity"], "left")
+    known = F.coalesce("known", F.lit(0))
+    following = F.sequence(known, known + F.greatest(F.lit(FIRST_PAGES), F.floor(known / 2).cast("int")) - 1)
+    pages = listings.filter(F.col("end").isNull()).select("service", "entity", "limit", F.explode(following).alias("page")).select(
+        "service", "entity", "page", F.lit(None).cast("string").alias("id"), F.format_string("/%s/?page=%d&limit=%d", "entity", "page", "limit").alias("path"))
+    listed = stored.filter(F.col("entity").isin(*DETAILED) & F.col("ids").isNotNull()).join(_listings(stored), ["service", "entity"]).filter(
+        F.col("end").isNull() | (F.col("page") < F.col("end"))).select("service", "entity", F.explode("ids").alias("id")).distinct()
+    details = listed.join(stored.filter(F.col("id").isNotNull()).select("service", "entity", "id"), ["service", "entity", "id"], "left_anti")
+    return pages.unionByName(details.select("service", "entity", F.lit(None).cast("int").alias("page"), "id", F.concat(F.lit("/"), "entity", F.lit("/"), "id").alias("path")))
+
+
+def fetch_into(services: DataFrame, answer: Answer, store: str, most_rounds: int | None = None) -> bool:
+    """Ask ``services`` (column ``service``) for all they list, adding answers to the table at ``store``.
+
+    Goes on from what ``store`` holds, which may be nothing.  Stops after
+    ``most_rounds`` rounds, if given.  Returns whether everything has been asked for.
+    """
+    spark = services.sparkSession
+    checkpoint_dir(spark)
+    spark.createDataFrame([], STORED).write.mode("ignore").parquet(store)
+    rounds = 0
+    while most_rounds is None or rounds < most_rounds:
+        asked = _open_requests(services, spark.read.schema(STORED).parquet(store)).checkpoint()
+        if asked.isEmpty():
+            return True
+        records = F.when(F.col("page").isNotNull(), F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"))
+        ids = F.array_distinct(F.array_compact(F.transform("data", lambda r: F.try_variant_get(r, "$.id", "string"))))
+        answered = asked.join(answer(asked.select("service", "path")), ["service", "path"], "left").withColumn("data", records)
+        answered.withColumns({"requests": F.coalesce("requests", F.lit(0)), "records": F.when(F.col("data").isNotNull(), F.size("data")), "ids": ids}).select(
+            *[part.split()[0] for part in STORED.split(", ")]).write.mode("append").parquet(store)
+        rounds += 1
+    return False
+
+
+def fetched(spark: SparkSession, store: str) -> DataFrame:
+    """The stored answers up to each listing's end, without paths that the service doesn't know."""
+    stored = spark.read.schema(STORED).parquet(store)
+    ends = _listings(stored).select("service", "entity", "end")
+    return stored.join(ends, ["service", "entity"]).filter((F.col("requests") > 0) & (F.col("page").isNull() | F.col("end").isNull() | (F.col("page") <= F.col("end")))).drop("end")
+
+
+def require_whole_listings(spark: SparkSession, store: str) -> None:
+    """Raise :class:`MissingPages` when a page below a listing's end has no usable answer, or no empty page ends it."""
+    stored = spark.read.schema(STORED).parquet(store).filter(F.col("page").isNotNull())
+    below = stored.join(_listings(stored), ["service", "entity"]).filter(F.col("page") <= F.coalesce("end", "page"))
+    lost = below.filter(F.col("records").isNull()).select("service", "path").limit(20).collect()
+    if lost:
+        raise MissingPages(f"list pages without a usable answer: {[tuple(r) for r in lost]}")
+
+
+def records_of(answers: DataFrame, entity: str) -> DataFrame:
+    """Listed records of ``entity`` among ``answers``, by their details where there are some: service, page, pos, record.
+
+    Records of a detailed entity go when they have no id or no usable detail.
+    """
+    own = answers.filter((F.col("entity") == entity) & F.col("body").isNotNull())
+    listed = own.filter(F.col("page").isNotNull()).select(
+        "service", "page", F.posexplode(F.variant_get(F.parse_json("body"), "$.data", "array<variant>")).alias("pos", "record"))
+    if entity not in DETAILED:
+        return listed
+    details = own.filter(F.col("page").isNull()).select("service", "id", F.parse_json("body").alias("detail"))
+    return listed.withColumn("id", F.try_variant_get("record", "$.id", "string")).join(details, ["service", "id"]).select(
+        "service", "page", "pos", F.col("detail").alias("record"))
 
 
 def decode(records: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -136,9 +184,20 @@ def decode(records: DataFrame, fields: dict[str, str]) -> DataFrame:
                           *[F.try_variant_get("record", f"$.{name}", kind).alias(name) for name, kind in fields.items()])
 
 
-def fetch(services: DataFrame, answer: Answer) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """User, post and comment records of all ``services`` (column ``service``), ready for cleaning."""
-    listed = list_records(services, answer)
-    users, posts, comments = (listed.filter(F.col("entity") == e) for e in PAGE_LIMITS)
-    return (decode(with_details(users, answer), USER_FIELDS), decode(with_details(posts, answer), POST_FIELDS),
-            decode(comments, COMMENT_FIELDS))
+def decoded(answers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """User, post and comment records among ``answers``, ready for cleaning."""
+    fields = {"user": USER_FIELDS, "post": POST_FIELDS, "comment": COMMENT_FIELDS}
+    return tuple(decode(records_of(answers, entity), own) for entity, own in fields.items())
+
+
+def fetch(services: DataFrame, answer: Answer, store: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """User, post and comment records of all ``services`` (column ``service``), ready for cleaning.
+
+    Name a ``store`` to be able to go on after a stop.  Raises
+    :class:`MissingPages` when a listing isn't whole.
+    """
+    spark = services.sparkSession
+    store = store or scratch_path(spark, f"answers-{uuid.uuid4().hex}")
+    fetch_into(services, answer, store)
+    require_whole_listings(spark, store)
+    return decoded(fetched(spark, store))

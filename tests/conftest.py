@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-LANDED_TABLES = ("user_records", "post_records", "comment_records", "list_pages", "fetch_log")
+LANDED_TABLES = ("user_records", "post_records", "comment_records", "list_pages", "fetch_log", "http_answers")
 
 
 def tables_dir(scale: str) -> str:

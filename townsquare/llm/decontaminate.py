@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsquare.llm.text_keys import text_key
+from townsquare.llm.text_keys import spare_name, text_key
 from townsquare.session import checkpoint_dir
 
 WINDOW = 10
@@ -130,6 +130,7 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, id_col: str =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``documents`` without the rows whose text holds a benchmark window; columns are unchanged."""
     spoiled = contaminated_words(documents.select(F.lit(None).cast("long").alias("row"), F.col(text_col).alias("text")),
-                                 benchmark, "row").filter(F.col("n_hit") > 0).select("key_a", "key_b").distinct()
-    key = F.struct(*text_key(F.col(text_col)))
-    return documents.join(spoiled, key == F.struct("key_a", "key_b"), "left_anti")
+                                 benchmark, "row").filter(F.col("n_hit") > 0)
+    key = spare_name(documents, "text_key")
+    keyed = documents.withColumn(key, F.struct(*text_key(F.col(text_col))))
+    return keyed.join(spoiled.select(F.struct("key_a", "key_b").alias(key)).distinct(), key, "left_anti").select(*documents.columns)

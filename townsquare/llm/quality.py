@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from townsquare.llm.vectors import summed
+
 _LETTERS = string.ascii_letters.encode()
 #: Byte kinds whose shares of the text are counted.
 _KINDS = (string.ascii_uppercase.encode(), string.digits.encode(), b".,;:'\"", b"!?", b"#%$&*@~^=+|/\\", b"<>{}[]()_", b"\n",
@@ -88,21 +90,18 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None, id
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
                 np.arange(batch.num_rows + 1, dtype=np.int32) * N_FEATURES, flat)], ["id", "features"])
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
-        for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(-1, N_FEATURES)
-            x = np.hstack([np.ones((len(x), 1)), x])
-            for label in (0, 1):
-                own = x[batch.column(0).to_numpy() == label]
-                sums[label] += own.T @ own
-        yield pa.RecordBatch.from_arrays([pa.array([sums.ravel().tolist()])], ["sums"])
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        x = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+        x = np.hstack([np.ones((len(x), 1)), x])
+        own = [x[batch["label"].to_numpy() == label] for label in (0, 1)]
+        return np.concatenate([(o.T @ o).ravel() for o in own])
 
     kind = documents.schema[id_col].dataType.simpleString()
     described = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         describe, f"id {kind}, features array<double>")
-    parts = described.join(used, "id").select("label", "features").mapInArrow(total, "sums array<double>").collect()
-    sums = np.sum([np.array(p[0]) for p in parts] or [np.zeros(2 * (N_FEATURES + 1) ** 2)], axis=0)
+    sums = summed(described.join(used, "id").select("label", "features"), products)
+    if not len(sums):
+        sums = np.zeros(2 * (N_FEATURES + 1) ** 2)
     return _model(sums.reshape(2, N_FEATURES + 1, N_FEATURES + 1), shrink, ridge)
 
 

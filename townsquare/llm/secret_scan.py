@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from townsquare.llm.text_keys import spare_name
+
 #: A match's place in characters and in bytes of UTF-8, ends exclusive.
 SPAN = "struct<start:int,end:int,rule:string,start_byte:int,end_byte:int>"
 LEDGER = f"blob_id string, rules array<string>, spans array<{SPAN}>"
@@ -120,9 +122,7 @@ def findings(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RU
     spans = spans.withColumn("clear_byte", F.coalesce(F.max("end_byte").over(before), F.lit(0)))
     found = spans.groupBy("blob_id").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "rule", "end", "start_byte", "end_byte", "clear_byte"))).cast(FOUND).alias("secret_spans"))
-    key = "_blob"
-    while key in documents.columns:
-        key += "_"
+    key = spare_name(documents, "blob")
     # The key is a column of its own, so that a text nobody reads further isn't shuffled with it.
     keyed = documents.drop("secret_spans").withColumn(key, blob_id(F.col(text_col)))
     joined = keyed.join(found.withColumnRenamed("blob_id", key), key, "left")
@@ -152,3 +152,16 @@ def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
 
     # As an array's element the text's bytes are taken once, not for each span.
     return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(text.cast("binary")), joined)[0])
+
+
+def without_secrets(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``documents`` with the secrets that ``ledger`` knows of cut out of ``text_col``; ``length_col``, if there, follows.
+
+    Other columns, whatever their names, and texts without secrets stay as they are.
+    """
+    found = findings(documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), ledger, rules)
+    clean = {text_col: redact(F.col("text"), F.col("secret_spans"))}
+    if length_col in documents.columns:
+        kind = documents.schema[length_col].dataType
+        clean[length_col] = F.when(F.size("secret_spans") > 0, F.length(clean[text_col]).cast(kind)).otherwise(F.col("row")[length_col])
+    return found.select(*[clean.get(c, F.col("row")[c]).alias(c) for c in documents.columns])

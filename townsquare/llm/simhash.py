@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townsquare.llm.text_keys import spare_name
 from townsquare.operators.graph import star_components
 from townsquare.session import checkpoint_dir
 
@@ -205,9 +206,7 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
     Columns are unchanged.  Rows that share an id are told apart by their
     texts, and those with a NULL id come last.
     """
-    key = "_group_key"
-    while key in documents.columns:
-        key += "_"
+    key = spare_name(documents, "group_key")
     own = F.col(id_col).cast("bigint")
     keyed = documents.withColumn(key, F.struct(own.isNull().alias("unnamed"), F.coalesce(own, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text")))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, radius)

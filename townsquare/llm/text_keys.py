@@ -1,8 +1,8 @@
-"""Keys that tell whole texts apart."""
+"""Keys that tell whole texts apart, and names that no column has yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,11 @@ def text_key(text: Column) -> list[Column]:
     """
     whole = F.coalesce(text, F.lit(""))
     return [F.xxhash64(whole).alias("key_a"), F.xxhash64(F.lit("b"), whole).alias("key_b")]
+
+
+def spare_name(documents: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``documents`` has it."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from townsquare.llm.text_keys import spare_name
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Each term is a word with its other forms and spellings, which count once.  These mark a URL by themselves.
@@ -103,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", st
     counted = rest.mapInArrow(count, StructType([*rest.schema.fields, *(StructField(n, LongType()) for n in ("n_strict", "n_soft"))]))
     host, path = host_and_path(F.col(url_col))
     spoiled = (F.col("n_strict") > 0) | (F.col("n_soft") >= soft_hits)
+    fitting = spare_name(counted, "fitting_rule")
     return (counted.withColumns({"host": host, "path": path})
-            .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-            .withColumns({"rule": F.col("_rule.rule"),
-                          "verdict": F.coalesce(F.col("_rule.verdict"), F.when(spoiled, "block").otherwise("allow"))}).drop("_rule"))
+            .withColumn(fitting, longest_rule(F.col("host"), F.col("path"), rules))
+            .withColumns({"rule": F.col(f"{fitting}.rule"),
+                          "verdict": F.coalesce(F.col(f"{fitting}.verdict"), F.when(spoiled, "block").otherwise("allow"))}).drop(fitting))

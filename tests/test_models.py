@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -12,8 +13,9 @@ from townsquare.plans import reports
 from townsquare.sources import tables as t
 
 
-def test_likes_model_beats_training_median(spark):
-    folder = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_likes_model_beats_training_median(spark, scale):
+    folder = tables_dir(scale)
     predicted = reports.likes_model(spark, folder)
     posts = t.clean_posts(spark, folder)
     train = posts.filter(F.col("likes").isNotNull() & (F.col("publishDate") < F.lit(models.LIKES_SPLIT)))
@@ -30,6 +32,24 @@ def test_likes_model_beats_training_median(spark):
     assert errors["model"] <= 0.9 * errors["baseline"], errors
 
 
+def test_returning_users_are_told_from_others_by_earlier_activity_alone(spark):
+    folder = tables_dir("sf0.01")
+    users, posts, comments = t.clean_users(spark, folder), t.clean_posts(spark, folder), t.clean_comments(spark, folder)
+    scores = {r.user_id: r.score for r in reports.returning_users(spark, folder).collect()}
+    began, ended = (F.lit(d).cast("timestamp_ntz") for d in (models.QUARTER_START, dt.datetime(2026, 1, 1)))
+    assert set(scores) == {r.id for r in users.filter(F.col("registerDate") < began).select("id").collect()}
+    active = posts.select("ownerId", "publishDate").union(comments.select("ownerId", "publishDate")).filter((F.col("publishDate") >= began) & (F.col("publishDate") < ended))
+    back = {r.ownerId for r in active.select("ownerId").distinct().collect()}
+    returned, gone = ([s for u, s in scores.items() if (u in back) == side] for side in (True, False))
+    assert min(len(returned), len(gone)) >= 50
+    won = sum((a > b) + (a == b) / 2 for a in returned for b in gone)
+    assert won / (len(returned) * len(gone)) >= 0.65
+    # Without what happened from the quarter's start on, every score is the same.
+    before = [df.filter(F.col("publishDate") < began) for df in (posts, comments)]
+    again = {r.user_id: r.score for r in models.returning_users(users, *before).collect()}
+    assert again == pytest.approx(scores, abs=1e-6)
+
+
 def test_forecast_covers_following_days(spark):
     folder = tables_dir("odd")
     forecast = reports.comment_volume_forecast(spark, folder).collect()

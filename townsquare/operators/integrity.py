@@ -224,30 +224,38 @@ def early_comments(users: DataFrame, posts: DataFrame, comments: DataFrame) -> D
     return union_all(frames)
 
 
+#: Late arrivals are found in blocks of 2 to the power BLOCK_BITS ranges, level by level, for ``seq`` of up to SEQ_BITS bits.
+BLOCK_BITS, SEQ_BITS = 16, 64
+
+
 def late_arrivals(records: DataFrame, allowance_minutes: int = 60) -> DataFrame:
     """Records whose event time lies more than the allowance behind earlier arrivals.
 
     ``high_mark`` is the running maximum of event time over lower ``seq``.  It
-    is computed without a global sort window: each range of ``seq`` (a block)
-    takes its own maximum, a prefix maximum over the few block maxima gives
-    the mark entering each block, and within a block a window finishes it.
+    is computed without a global sort window.  Records are in blocks by ranges
+    of ``seq``, and blocks in larger blocks, up to one that holds all.  At every
+    level a window within the next larger block carries the maximum of the
+    smaller ones before, so no task goes through more than one block.
     """
     events = (
         records.select("seq", "id", parse_timestamp(F.col("publishDate")).alias("publish_date"))
         .filter(F.col("publish_date").isNotNull())
         .dropDuplicates(["seq", "id", "publish_date"])
     )
-    block_size = 1 << 16
-    blocked = events.withColumn("_block", F.floor(F.col("seq") / block_size))
-    block_max = blocked.groupBy("_block").agg(F.max("publish_date").alias("_block_max"))
-    prior = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    entering = block_max.select("_block", F.max("_block_max").over(prior).alias("_entering"))
-    within = Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    marked = (
-        blocked.join(entering, "_block", "inner")
-        .withColumn("_before", F.max("publish_date").over(within))
-        .withColumn("high_mark", F.greatest("_entering", "_before"))
-    )
+    before = Window.partitionBy("outer").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    levels = SEQ_BITS // BLOCK_BITS
+    peaks = [events.groupBy(F.shiftright("seq", BLOCK_BITS).alias("block")).agg(F.max("publish_date").alias("peak"))]
+    for _ in range(levels - 1):
+        peaks.append(peaks[-1].groupBy(F.shiftright("block", BLOCK_BITS).alias("block")).agg(F.max("peak").alias("peak")))
+    entering = None
+    for level in reversed(peaks):
+        own = level.withColumn("outer", F.shiftright("block", BLOCK_BITS)).withColumn("own", F.max("peak").over(before))
+        if entering is not None:
+            own = own.join(entering.select(F.col("block").alias("outer"), "mark"), "outer").withColumn("own", F.greatest("own", "mark"))
+        entering = own.select("block", F.col("own").alias("mark"))
+    within = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    marked = events.withColumn("block", F.shiftright("seq", BLOCK_BITS)).withColumn("before", F.max("publish_date").over(within)).join(
+        entering, "block").withColumn("high_mark", F.greatest("mark", "before"))
     return (
         marked.filter(F.col("high_mark") > F.col("publish_date") + F.expr(f"INTERVAL {allowance_minutes} MINUTES"))
         .select("seq", "id", "publish_date", "high_mark",
@@ -354,3 +362,11 @@ SELECT c.id, 'before_registration', {whole_minutes_sql('c.publishDate', 'u.regis
 FROM clean_comments c JOIN clean_users u ON c.ownerId = u.id
 WHERE c.publishDate < u.registerDate
 """
+
+LATE_ARRIVALS_SQL = f"""
+WITH events AS (SELECT DISTINCT seq, id, {parse_timestamp_sql('publishDate')} AS publish_date FROM comment_records),
+marked AS (SELECT *, max(publish_date) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+           FROM events WHERE publish_date IS NOT NULL)
+SELECT seq, id, publish_date, high_mark, {whole_minutes_sql('publish_date', 'high_mark')} AS lateness_minutes
+FROM marked WHERE high_mark > publish_date + INTERVAL 1 HOUR
+"""

@@ -25,49 +25,34 @@ LIKES_SPLIT = dt.datetime(2025, 1, 1)
 
 
 def _post_features(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Per post: fields of the post and its author usable by a model (no likes)."""
-    authors = users.select(F.col("id").alias("ownerId"), "registerDate", "dateOfBirth")
+    """Per post: numbers about the post and its author that a model may learn from, and no likes of other posts."""
+    authors = users.select(F.col("id").alias("ownerId"), "registerDate", F.col("loc_country").isNotNull().cast("double").alias("author_placed"))
+    member_days = F.greatest(F.datediff("publishDate", "registerDate"), F.lit(0)).cast("double")
     return posts.join(authors, "ownerId", "left").select(
-        "id", "ownerId", "likes", "publishDate",
+        "id", "likes", "publishDate",
         F.coalesce(F.size("tags"), F.lit(0)).cast("double").alias("n_tags"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("text_len"),
-        F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).cast("double").alias("n_words"),
-        F.col("image").isNotNull().cast("double").alias("has_image"),
+        F.col("tags").isNull().cast("double").alias("untagged"),
         F.col("link").isNotNull().cast("double").alias("has_link"),
-        F.coalesce(F.hour("publishDate"), F.lit(-1)).cast("double").alias("hour"),
-        F.coalesce(F.dayofweek("publishDate"), F.lit(0)).cast("double").alias("weekday"),
-        F.coalesce(F.datediff(F.col("publishDate"), F.col("registerDate")), F.lit(-1)).cast("double")
-        .alias("author_age_days"),
-    )
+        F.col("image").isNotNull().cast("double").alias("has_image"),
+        F.log1p(F.coalesce(F.length("text"), F.lit(0)).cast("double")).alias("text_length"),
+        F.log1p(F.coalesce(member_days, F.lit(0.0))).alias("member_days"),
+        F.coalesce("author_placed", F.lit(0.0)).alias("author_placed"))
 
 
-def likes_model(posts: DataFrame, users: DataFrame, split: dt.datetime = LIKES_SPLIT,
-                min_cell: int = 20) -> DataFrame:
+def likes_model(posts: DataFrame, users: DataFrame, split: dt.datetime = LIKES_SPLIT) -> DataFrame:
     """Predicted likes of posts published on or after ``split``, learned from earlier posts.
 
-    Likes are heavy-tailed and the error that matters is on ``ln(1 + likes)``,
-    which a conditional median minimizes.  The model is the median log-likes
-    of training posts per cell of (tag count, has link, has image); cells with
-    fewer than ``min_cell`` training posts fall back to the median per tag
-    count, then to the overall median.  Medians come from mergeable quantile
-    sketches (``percentile_approx``), so a cell holding most posts is summarized
-    per task before the shuffle.  Predictions go back through ``exp(x) - 1``.
+    Likes are heavy-tailed, and the error that matters is on ``ln(1 + likes)``.
+    A linear regression predicts that from fields of the post and its author;
+    its Huber loss keeps a few posts with very many likes from moving it.
+    Predictions go back through ``exp(x) - 1``.
     """
-    features = _post_features(posts, users).withColumn(
-        "n_tags", F.least(F.col("n_tags"), F.lit(12.0)))
-    train = features.filter(F.col("likes").isNotNull() & (F.col("publishDate") < F.lit(split))) \
-        .withColumn("label", F.log1p(F.col("likes").cast("double")))
-    scored = features.filter(F.col("publishDate") >= F.lit(split))
-    median = F.percentile_approx("label", 0.5, 100000)
-    cell_keys = ["n_tags", "has_link", "has_image"]
-    cells = (train.groupBy(*cell_keys).agg(median.alias("cell_median"), F.count(F.lit(1)).alias("cell_n"))
-             .filter(F.col("cell_n") >= min_cell).drop("cell_n"))
-    by_tags = (train.groupBy("n_tags").agg(median.alias("tags_median"), F.count(F.lit(1)).alias("tags_n"))
-               .filter(F.col("tags_n") >= min_cell).drop("tags_n"))
-    overall = train.agg(median).scalar()
-    predicted = F.coalesce("cell_median", "tags_median", overall)
-    return (scored.join(cells, cell_keys, "left").join(by_tags, "n_tags", "left")
-            .select("id", F.greatest(F.expm1(predicted), F.lit(0.0)).alias("predicted_likes")))
+    features = _post_features(posts, users)
+    at = F.lit(split).cast("timestamp_ntz")
+    earlier = features.filter(F.col("likes").isNotNull() & (F.col("publishDate") < at)).withColumn("label", F.log1p(F.col("likes").cast("double")))
+    assembler = VectorAssembler(inputCols=features.columns[3:], outputCol="features")
+    model = Pipeline(stages=[assembler, LinearRegression(loss="huber", regParam=0.02)]).fit(earlier)
+    return model.transform(features.filter(F.col("publishDate") >= at)).select("id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_likes"))
 
 
 def dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:

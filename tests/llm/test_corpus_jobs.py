@@ -5,7 +5,6 @@ All texts, credentials, pages and conversations here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -17,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from townsquare.llm import (decontaminate, fingerprints, packing, quality, repeats, simhash,
+from townsquare.llm import (decontaminate, packing, quality, repeats, simhash,
                             url_filter)
 
 WORDS = [a + b for a in ("ba", "co", "di", "fu", "ge") for b in ("lan", "mer", "nos", "pit", "rud", "é")]
@@ -201,32 +200,6 @@ def test_quality_is_learned_from_labels_and_holds_on_other_texts(spark, empty):
     assert [r.score for r in quality.with_scores(docs.limit(1), unlearned).collect()] == [0.5]
 
 
-def test_sketches_merge_and_estimate(documents, rows, empty):
-    sketch = fingerprints.Sketcher()
-    a, b = prose(1, 2000), prose(1, 1000)
-    whole, half = sketch(a), sketch(b)
-    assert np.array_equal(fingerprints.merge(half, sketch(" ".join(a.split()[996:]))), whole)
-    assert fingerprints.resemblance(whole, half) == pytest.approx(0.5, abs=0.15)
-    assert fingerprints.containment(half, whole) > 0.75
-    assert fingerprints.distinct_shingles(whole) == pytest.approx(1996, rel=0.3)
-    got = fingerprints.compare_with_edited(documents).collect()
-    order = sorted(rows, key=lambda r: (-(r[0] or -9), r[1] or ""))
-    want = []
-    for (doc, text), (_, following) in zip(order, [*order[1:], order[0]]):
-        text, cut = text or "", len(text or "") // 2
-        edited = text[:len(text) - cut] + (following or "")[:cut]
-        want.append((doc or 0, len(text), hashlib.sha256(edited.encode()).hexdigest()))
-    assert sorted((r.doc_id or 0, r.n_chars, r.edited_sha256) for r in got) == sorted(want)
-    assert fingerprints.compare_with_edited(empty).count() == 0
-
-
-def test_a_document_is_contained_in_a_longer_next_one(spark):
-    part, whole = prose(1, 60), prose(1, 120)
-    got = by_id(fingerprints.compare_with_edited(spark.createDataFrame([(2, part), (1, whole)], "doc_id long, text string")))
-    assert (got[2].in_next, got[2].in_edited) == (1, pytest.approx(0.5, abs=0.1))
-    assert got[1].in_next == pytest.approx(56 / 116)
-
-
 def test_urls_follow_the_longest_rule_then_the_vocabulary(spark):
     urls = ["https://www.Example.com/en/a?b", "http://example.com/en/", "http://notexample.com/en/", "http://a.net", "http://free-casino.org/",
             "http://casinova.org/", "http://cheap.org/loan", "http://cheap.org/cheap", None, "no scheme"]

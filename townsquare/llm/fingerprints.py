@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 SIZE = 128
 SHINGLE = 5
-#: Neighbouring documents that one task works through together, and the most such runs.
-RUN_ROWS, RUNS = 2_000, 4_096
+#: Neighbouring documents that one task works through together, and the most parts into which one pass cuts the ids.
+RUN_ROWS, CUTS = 2_000, 4_096
 KNOWN_WORDS = 500_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
@@ -64,12 +65,26 @@ def merge(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> np.ndarray:
     return bottom(np.concatenate([a, b]), size)
 
 
-def resemblance(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:
-    """Estimated share of common shingles among those of either text; 1 for two without any."""
-    union = merge(a, b, size)
-    if not len(union):
-        return 1.0
-    return float((np.isin(union, a) & np.isin(union, b)).mean())
+@dataclass(frozen=True)
+class Overlap:
+    """What two sketches tell of their texts: the resemblance, and the shares of each text's shingles that the other has."""
+
+    resemblance: float
+    of_first: float
+    of_second: float
+
+
+def compare(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> Overlap:
+    """Estimates from one merge of two sketches; 1 for two without any shingle, and for an empty one in another."""
+    both = np.sort(np.concatenate([a, b]))
+    if not len(both):
+        return Overlap(1.0, 1.0, 1.0)
+    repeated = both[1:] == both[:-1]  # a sketch has no hash twice, so these are in both
+    union = both[np.append(True, ~repeated)][:size]
+    common = int(np.searchsorted(both[1:][repeated], union[-1], "right"))
+    alike = common / len(union)
+    shared = alike * distinct_shingles(union, size)
+    return Overlap(alike, *(min(1.0, shared / distinct_shingles(x, size)) if len(x) else 1.0 for x in (a, b)))
 
 
 def distinct_shingles(a: np.ndarray, size: int = SIZE) -> float:
@@ -77,13 +92,6 @@ def distinct_shingles(a: np.ndarray, size: int = SIZE) -> float:
     return float(len(a)) if len(a) < size else (size - 1) / (float(a[-1]) / 2.0**64)
 
 
-def containment(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:
-    """Estimated share of the first text's shingles that the second has."""
-    if not len(a):
-        return 1.0
-    return min(1.0, resemblance(a, b, size) * distinct_shingles(merge(a, b, size), size) / distinct_shingles(a, size))
-
-
 def as_text(a: np.ndarray) -> str:
     """A sketch as 16 hexadecimal digits per hash."""
     return a.astype(">u8").tobytes().hex()
@@ -93,15 +101,23 @@ def in_runs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Documents in runs of neighbouring ids, each run followed by the next one's first document.
 
     Columns: run, follows (the row belongs to the next run), id, text; sorted
-    by descending id within runs, which tasks hold whole.  Texts move once.
-    Only the runs' bounds, RUNS ids at most, pass the driver.
+    by descending id within runs, of RUN_ROWS rows or so, however many there
+    are.  Texts move once.  The runs' bounds, one id for each, pass the driver.
     """
     least = -(1 << 63)
     rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("key"), F.col(id_col).alias("id"),
                             F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    runs = min(RUNS, 1 + rows.count() // RUN_ROWS)
-    cuts = rows.agg(F.percentile_approx("key", [i / runs for i in range(1, runs)] or [0.5], 100 * runs)).first()[0] or []
-    bounds = np.unique(np.array(cuts[:runs - 1], np.int64))
+    runs = 1 + rows.count() // RUN_ROWS
+    bounds = np.empty(0, np.int64)
+    while runs > 1:  # the first pass cuts all ids into parts, later ones cut each part
+        parts = min(runs, CUTS)
+        cuts = F.percentile_approx("key", [i / parts for i in range(1, parts)], 100 * parts)
+        part = F.lit(0)
+        if len(bounds):
+            part = F.pandas_udf(lambda key, bounds=bounds: pd.Series(np.searchsorted(bounds, key.to_numpy(), "right")), "int")(F.col("key"))
+        found = rows.groupBy(part.alias("part")).agg(cuts.alias("cuts")).collect()
+        bounds = np.unique(np.concatenate([bounds, *(np.array(r.cuts, np.int64) for r in found)]))
+        runs = -(-runs // parts)
 
     @F.pandas_udf("int")
     def run_of(key):
@@ -131,7 +147,7 @@ def compare_with_edited(documents: DataFrame, id_col: str = "doc_id", text_col:
     rows = in_runs(documents, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, last = Sketcher(size), None
         for batch in batches:
             out = []
@@ -142,13 +158,13 @@ def compare_with_edited(documents: DataFrame, id_col: str = "doc_id", text_col:
                     half = len(was) // 2
                     edited = was[:len(was) - half] + text[:half]
                     other = sketch(edited)
-                    out.append((before, len(was), hashlib.sha256(edited.encode()).hexdigest(), as_text(its), as_text(other),
-                                resemblance(its, other, size), resemblance(its, own, size), distinct_shingles(its, size),
-                                containment(its, other, size), containment(its, own, size)))
+                    to_edited, to_next = compare(its, other, size), compare(its, own, size)
+                    out.append((before, len(was), hashlib.sha256(edited.encode()).hexdigest(), as_text(its), as_text(other), to_edited.resemblance,
+                                to_next.resemblance, distinct_shingles(its, size), to_edited.of_first, to_next.of_first))
                 last = None if follows else (run, doc, text, own)
             columns = [list(c) for c in zip(*out)] if out else [[] for _ in names]
             types = [batch.column(2).type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return rows.mapInArrow(compare, f"id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    return rows.mapInArrow(work_through, f"id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                                     "near_edited double, near_next double, n_shingles double, in_edited double, in_next double").withColumnRenamed("id", id_col)

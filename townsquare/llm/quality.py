@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from townsquare.llm.vectors import summed
+from townsquare.llm.workers import giving_back
 
 _LETTERS = string.ascii_letters.encode()
 #: Byte kinds whose shares of the text are counted.
@@ -98,7 +99,7 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None, id
 
     kind = documents.schema[id_col].dataType.simpleString()
     described = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        describe, f"id {kind}, features array<double>")
+        giving_back(describe), f"id {kind}, features array<double>")
     sums = summed(described.join(used, "id").select("label", "features"), products)
     if not len(sums):
         sums = np.zeros(2 * (N_FEATURES + 1) ** 2)
@@ -136,4 +137,4 @@ def with_scores(documents: DataFrame, model: QualityModel, text_col: str = "text
             scores = model.score(_table(batch.column(batch.schema.get_field_index(text_col))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, score_col])
 
-    return rest.mapInArrow(score, StructType([*rest.schema.fields, StructField(score_col, DoubleType())]))
+    return rest.mapInArrow(giving_back(score), StructType([*rest.schema.fields, StructField(score_col, DoubleType())]))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsquare.llm.text_keys import spare_name
+from townsquare.llm.workers import giving_back
 from townsquare.operators.graph import star_components
 from townsquare.session import checkpoint_dir
 
@@ -72,7 +73,7 @@ def with_fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["id", "fingerprint"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(of_batches, f"id {kind}, fingerprint bigint")
+    return rows.mapInArrow(giving_back(of_batches), f"id {kind}, fingerprint bigint")
 
 
 def block_masks(radius: int) -> list[int]:
@@ -174,7 +175,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
             yield links(*(np.concatenate(x) for x in zip(*held)))
 
     return (dealt.repartition("shard").sortWithinPartitions("shard")
-            .mapInArrow(search, "u bigint, v bigint").distinct())
+            .mapInArrow(giving_back(search), "u bigint, v bigint").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townsquare.llm.workers import giving_back
+
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Columns id and vector (doubles) of the rows whose vector has entries, all of them finite numbers."""
@@ -40,6 +42,6 @@ def summed(table: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], kind:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total]).cast(pa.list_(pa.int64() if kind == "long" else pa.float64()))], ["part"])
 
-    entries = table.mapInArrow(add, f"part array<{kind}>").select(F.posexplode("part").alias("at", "entry"))
+    entries = table.mapInArrow(giving_back(add), f"part array<{kind}>").select(F.posexplode("part").alias("at", "entry"))
     rows = sorted(entries.groupBy("at").agg(F.sum("entry")).collect())
     return np.array([r[1] for r in rows], np.int64 if kind == "long" else np.float64)

@@ -35,6 +35,8 @@ BATCH_TOKENS, BATCH_DOCUMENTS = 4_000_000, 20_000
 KNOWN_WORDS, WORD_CHARS = 1_000_000, 64
 #: Bytes of texts that are tokenised in one call, but for the text that passes them.
 CALL_BYTES = 8_000_000
+#: Words that are tokenised at once.
+CALL_WORDS = 10_000
 
 #: (document's number, first token, tokens)
 Piece = tuple[int, int, int]
@@ -96,8 +98,8 @@ class WordTokenizer:
     """Token ids of texts by a lower-casing tokenizer that never joins words across spaces or line breaks.
 
     Each distinct word of many texts is tokenised once and then looked up,
-    and the ids of short words are remembered, which saves most of the
-    tokenizer's work.
+    and the ids of short words that came up more than once are remembered,
+    which saves most of the tokenizer's work.
     """
 
     def __init__(self, path: str) -> None:
@@ -111,21 +113,24 @@ class WordTokenizer:
         split = _words(texts)
         coded = split.flatten().dictionary_encode()
         words, own = coded.dictionary.to_pylist(), self.known
-        new = [w for w in words if w not in own]
+        new = [i for i, w in enumerate(words) if w not in own]
         if len(own) + len(new) > KNOWN_WORDS:
             own.clear()
-            new = words
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = [4 * n for n in accumulate(map(len, ids))]
-        own.update((w, joined[a:b]) for w, a, b in zip(new, [0, *ends], ends))
+            new = range(len(words))
+        for at in range(0, len(new), CALL_WORDS):
+            part = [words[i] for i in new[at:at + CALL_WORDS]]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, ids))]
+            own.update((w, joined[a:b]) for w, a, b in zip(part, [0, *ends], ends))
 
         found = [own[w] for w in words]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
         by_word = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<u4")).take(coded.indices)
-        for w in new:
-            if len(w) > WORD_CHARS:
-                del own[w]
+        uses = np.bincount(coded.indices.to_numpy(), minlength=len(words))
+        for i in new:
+            if uses[i] == 1 or len(words[i]) > WORD_CHARS:
+                del own[words[i]]
         ends = by_word.offsets.to_numpy()[split.offsets.to_numpy()]
         return np.split(by_word.flatten().to_numpy(), ends[1:-1])
 

@@ -8,8 +8,9 @@ many texts hold them, windows and documents are joined on that one, candidates
 whose window would stick out of the document are dropped, and the rest are
 verified shingle by shingle at their exact positions.
 
-All work is done by DataFrame functions.  Documents are tokenised once; only
-shingles that the benchmark has leave that pass.
+All work is done by DataFrame functions.  Documents are tokenised once for
+every BROADCAST_SHINGLES shingles of the benchmark; only shingles that the
+benchmark has leave that pass.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def _split(text: Column) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """The hash of ``length`` words from each word on; near the end, of the fewer that are left."""
-    return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, length)]))
+    """The hash of ``length`` and as many words from each word on; near the end, of the fewer that are left."""
+    return F.transform(words, lambda word, i: F.xxhash64(F.lit(length), word, *[F.get(words, i + k) for k in range(1, length)]))
 
 
 def _benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
@@ -66,38 +67,31 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, id_col: str =
     """
     checkpoint_dir(documents.sparkSession)
     windows = _benchmark_windows(benchmark, item_col, item_text_col).checkpoint()
-    lengths = sorted(r[0] for r in windows.select("shingle_words").distinct().collect())
-    parts = None
-    for length in lengths:
-        cut = windows.filter(F.col("shingle_words") == length).select(
+    lengths = sorted(r[0] for r in windows.select("shingle_words").distinct().collect()) or [SHINGLE]
+    parts = reduce(DataFrame.union, [
+        windows.filter(F.col("shingle_words") == length).select(
             "window", "length", "shingle_words",
             F.posexplode(F.slice(_shingles(F.col("words"), length), F.lit(1), F.col("length") - length + 1)).alias("offset", "shingle"))
-        parts = cut if parts is None else parts.union(cut)
+        for length in lengths])
 
     tokenised = documents.select(F.col(id_col).alias("id"), *text_key(F.col(text_col)), _split(F.col(text_col)).alias("words"))
     n_words = F.size("words") - F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0) - F.when(
         (F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
-    known, found = None, []
-    for length in lengths or [SHINGLE]:
-        placed = tokenised.select("id", "key_a", "key_b", n_words.cast("long").alias("n_words"), F.size("words").alias("size"),
-                                  F.posexplode(_shingles(F.col("words"), length)).alias("at", "shingle"))
-        wanted = parts.filter(F.col("shingle_words") == length).select("shingle").distinct() if parts is not None else None
-        blocks = -(-wanted.count() // BROADCAST_SHINGLES) if parts is not None else 0
-        for block in range(max(1, blocks)):
-            if blocks:
-                some = wanted.filter(F.pmod("shingle", F.lit(blocks)) == block).withColumn("shingle_words", F.lit(length))
-                marked = placed.join(F.broadcast(some), "shingle", "left")
-            else:
-                marked = placed.withColumn("shingle_words", F.lit(None).cast("int"))
-            # Each document's first position stays in the first pass, to carry its row.
-            first = (F.col("at") == 0) if known is None else F.lit(False)
-            known = True
-            found.append(marked.filter(first | F.col("shingle_words").isNotNull()).withColumn("row", first))
+    every_length = F.concat(*[_shingles(F.col("words"), length) for length in lengths])
+    placed = tokenised.select("id", "key_a", "key_b", n_words.cast("long").alias("n_words"), F.size("words").alias("size"),
+                              F.posexplode(every_length).alias("place", "shingle"))
+    wanted = parts.select("shingle_words", "shingle").distinct()
+    blocks = max(1, -(-wanted.count() // BROADCAST_SHINGLES))
+    found = []
+    for block in range(blocks):
+        some = wanted.filter(F.pmod("shingle", F.lit(blocks)) == block)
+        # Each document's first place stays in the first pass, to carry its row.
+        row = (F.col("place") == 0) if block == 0 else F.lit(False)
+        found.append(placed.join(F.broadcast(some), "shingle", "left").withColumn("row", row)
+                     .filter(F.col("row") | F.col("shingle_words").isNotNull())
+                     .withColumn("at", F.col("place") % F.col("size")).drop("place"))
     found = reduce(DataFrame.unionByName, found).checkpoint()
     rows = found.filter("row").select("id", "key_a", "key_b", "n_words")
-    if parts is None:
-        return rows.select(F.col("id").alias(id_col), "key_a", "key_b", "n_words", F.lit(0).cast("long").alias("n_hit"),
-                           F.array().cast("array<string>").alias("items"))
 
     text = ["key_a", "key_b"]
     token = ["shingle_words", "shingle"]

@@ -69,6 +69,14 @@ def test_each_group_keeps_a_row_when_ids_are_shared_or_missing(spark):
     assert sorted(map(str, simhash.keep_one_per_group(df).collect())) == sorted(map(str, spark.createDataFrame(unlike, df.schema).collect()))
 
 
+def test_ids_may_be_text(spark):
+    texts = [("b-2", prose(1, 90)), ("b-1", prose(1, 90)), (None, prose(2, 90)), ("c", None)]
+    df = spark.createDataFrame(texts, "doc_id string, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(df).collect()} == {"b-1": "b-1", "b-2": "b-1", None: None, "c": "c"}
+    assert {r.doc_id for r in simhash.keep_one_per_group(df).collect()} == {"b-1", None, "c"}
+    assert {r.doc_id: r.n_removed == r.n_bytes for r in repeats.remove_repeats(df).collect()} == {"b-1": True, "b-2": True, None: False, "c": True}
+
+
 @pytest.mark.parametrize("radius", [1, 4])
 def test_tree_search_finds_all_links_of_a_shard(spark, radius):
     rng = random.Random(3)

@@ -210,18 +210,17 @@ def _count_windows(members: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Each text without the bytes of passages of SPAN bytes that also start elsewhere.
 
-    One row per row of ``documents``: ``id_col`` (as a long), n_bytes,
+    One row per row of ``documents``: ``id_col``, n_bytes,
     n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the other
     bytes, which may cut a character in two).  Repeats are judged on the texts
     as they are, every occurrence is removed, and none crosses texts.  NULL
     texts count as empty; repeated rows are copies like any other.
     """
     spark = documents.sparkSession
-    least = -(1 << 63)
     whole = F.coalesce(F.col(text_col), F.lit(""))
-    texts = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("id"), F.xxhash64(whole).alias("key"),
-                             whole.cast("binary").alias("text"))
-    placed = scratch_table(spark, "anchors", _anchor_table(texts))
+    texts = documents.select(F.xxhash64(id_col).alias("id"), F.xxhash64(whole).alias("key"), whole.cast("binary").alias("text"),
+                             F.col(id_col).alias("name"))
+    placed = scratch_table(spark, "anchors", _anchor_table(texts.drop("name")))
 
     contexts = scratch_table(spark, "contexts", placed.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "at", "left", "right")).alias("one")))
@@ -249,10 +248,11 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                         runs += 1
                     end = max(end, span["end"])
                 left = b"".join([*kept, text[end:]])
-                out.append((None if doc == least else doc, len(text), len(text) - len(left), runs, hashlib.sha256(left).hexdigest(), left))
-            types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+                out.append((doc, len(text), len(text) - len(left), runs, hashlib.sha256(left).hexdigest(), left))
+            types = [batch.column(0).type, *[pa.int64()] * 3, pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types],
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.join(spans, ["id", "key"], "left").select("id", "text", "spans").mapInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)
+    kind = documents.schema[id_col].dataType.simpleString()
+    return texts.join(spans, ["id", "key"], "left").select("name", "text", "spans").mapInArrow(
+        cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)

@@ -208,8 +208,9 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
     texts, and those with a NULL id come last.
     """
     key = spare_name(documents, "group_key")
-    own = F.col(id_col).cast("bigint")
-    keyed = documents.withColumn(key, F.struct(own.isNull().alias("unnamed"), F.coalesce(own, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text")))
+    own = F.col(id_col)
+    none = F.lit("0").cast(documents.schema[id_col].dataType)
+    keyed = documents.withColumn(key, F.struct(own.isNull().alias("unnamed"), F.coalesce(own, none).alias("id"), F.xxhash64(text_col).alias("text")))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, radius)
     kept = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*documents.columns)

@@ -111,7 +111,9 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         split = _words(texts)
-        coded = split.flatten().dictionary_encode()
+        coded, text_ends = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        del split
+        pa.default_memory_pool().release_unused()
         words, own = coded.dictionary.to_pylist(), self.known
         new = [i for i, w in enumerate(words) if w not in own]
         if len(own) + len(new) > KNOWN_WORDS:
@@ -131,7 +133,7 @@ class WordTokenizer:
         for i in new:
             if uses[i] == 1 or len(words[i]) > WORD_CHARS:
                 del own[words[i]]
-        ends = by_word.offsets.to_numpy()[split.offsets.to_numpy()]
+        ends = by_word.offsets.to_numpy()[text_ends]
         return np.split(by_word.flatten().to_numpy(), ends[1:-1])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +108,17 @@ def _out_of_int32(column: str) -> Column:
         F.lit(None).cast("int").alias("value_length")))
 
 
+def limit_checks(table: str) -> list[Column]:
+    """For each declared limit of clean rows of ``table``: what breaks it, or NULL."""
+    texts = {"users": USER_TEXT_LIMITS, "posts": POST_TEXT_LIMITS, "comments": COMMENT_TEXT_LIMITS}[table]
+    return [_too_long(c, n) for c, n in texts.items()] + ([_out_of_int32("likes")] if table == "posts" else [])
+
+
+def is_unfit(table: str) -> Column:
+    """Whether a clean row of ``table`` breaks a declared limit; never NULL."""
+    return reduce(or_, [check.isNotNull() for check in limit_checks(table)])
+
+
 def conform_violations(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Clean rows whose values do not fit the declared stored column types.
 
@@ -114,12 +126,7 @@ def conform_violations(users: DataFrame, posts: DataFrame, comments: DataFrame)
     checks of one row travel as an array that is exploded only for rows that
     break something.
     """
-    return union_all([
-        _violations(users, "users", [_too_long(c, n) for c, n in USER_TEXT_LIMITS.items()]),
-        _violations(posts, "posts",
-                    [_too_long(c, n) for c, n in POST_TEXT_LIMITS.items()] + [_out_of_int32("likes")]),
-        _violations(comments, "comments", [_too_long(c, n) for c, n in COMMENT_TEXT_LIMITS.items()]),
-    ])
+    return union_all([_violations(df, table, limit_checks(table)) for table, df in (("users", users), ("posts", posts), ("comments", comments))])
 
 
 def timestamp_parse_rejects(records: Mapping[str, DataFrame]) -> DataFrame:

@@ -124,3 +124,12 @@ def test_dedup_any_batching_and_restart(spark):
         jobs.dedup_comments(stream, output, checkpoint).awaitTermination()
     result = jobs.appended(spark, output, schema)
     assert_same_rows(result, jobs.DEDUP_COMMENTS_SQL, duck(folder))
+
+
+def test_hourly_comments_of_a_table_in_several_files(spark):
+    # Made-up comments, two an hour; the last one closes the hours up to seven.
+    rows = [(f"c{hour}-{n}", f"2024-05-01T{hour:02}:{n}0:00.000Z") for hour in range(10) for n in (1, 3)]
+    landed = tempfile.mkdtemp(prefix="landed-")
+    spark.createDataFrame(rows, "id string, publishDate string").repartition(3).write.parquet(f"{landed}/{t.COMMENT_RECORDS}.parquet")
+    found = sorted((r.hour_start.hour, r.comments) for r in reports.stream_hourly_comments_watermark(spark, landed).collect())
+    assert found == [(hour, 2) for hour in range(7)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck, tables_dir
 from townsquare.operators import analytics
 from townsquare.plans import reports
+from townsquare.sources import pages
 from townsquare.sources import tables as t
 from townsquare.streaming import jobs
 
@@ -133,3 +134,10 @@ def test_hourly_comments_of_a_table_in_several_files(spark):
     spark.createDataFrame(rows, "id string, publishDate string").repartition(3).write.parquet(f"{landed}/{t.COMMENT_RECORDS}.parquet")
     found = sorted((r.hour_start.hour, r.comments) for r in reports.stream_hourly_comments_watermark(spark, landed).collect())
     assert found == [(hour, 2) for hour in range(7)]
+
+
+def test_page_ingest_of_a_table_in_several_files(spark):
+    folder = tables_dir("odd")
+    landed = tempfile.mkdtemp(prefix="landed-")
+    t.list_pages(spark, folder).repartition(3).write.parquet(f"{landed}/{t.LIST_PAGES}.parquet")
+    assert_same_rows(reports.stream_page_ingest(spark, landed), pages.DECODE_LIST_PAGES_SQL, duck(folder))

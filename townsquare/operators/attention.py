@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsquare.operators.cleaning import CLEAN_TABLES_SQL
+from townsquare.session import scratch_table
 
 HOUR = 3600
 
@@ -33,18 +34,31 @@ def user_feeds(posts: DataFrame, comments: DataFrame, length: int = 10) -> DataF
     """Each user's feed: the latest posts of authors they have commented on, without posts they have commented on.
 
     Of an author with c posts that the user has commented on, the latest
-    ``length`` + c hold all that can be in the feed, so only those are joined,
-    by author and place among the author's posts.
+    ``length`` + c hold all that can be in the feed.  Where c is at most
+    ``length``, as for nearly all, the author's latest posts are joined as one row,
+    and the user's own are taken out of it.  For larger c the posts are joined one
+    by one, by author and place, which makes at most two rows per comment.
     """
     own = posts.filter(F.col("ownerId").isNotNull()).select(F.col("id").alias("post_id"), F.col("ownerId").alias("author_id"), "publishDate")
     said = comments.filter(F.col("ownerId").isNotNull()).select(F.col("ownerId").alias("user_id"), F.col("post").alias("post_id")).distinct()
-    seen = said.join(own.select("post_id", "author_id"), "post_id").filter(F.col("user_id") != F.col("author_id"))
-    followed = seen.groupBy("user_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
+    seen = scratch_table(posts.sparkSession, "commented-posts", said.join(own.select("post_id", "author_id"), "post_id").filter(F.col("user_id") != F.col("author_id")))
     latest = (F.desc("publishDate"), F.asc("post_id"))
-    placed = own.filter(F.col("publishDate").isNotNull()).withColumn("place", F.row_number().over(Window.partitionBy("author_id").orderBy(*latest)))
-    wanted = followed.select("user_id", "author_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + length)).alias("place"))
-    fresh = wanted.join(placed, ["author_id", "place"]).drop("place").join(said, ["user_id", "post_id"], "left_anti")
-    return fresh.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*latest))).filter(
+    placed = scratch_table(posts.sparkSession, "placed-posts", own.filter(F.col("publishDate").isNotNull()).withColumn(
+        "place", F.row_number().over(Window.partitionBy("author_id").orderBy(*latest))))
+    followed = seen.groupBy("user_id", "author_id").agg(F.count(F.lit(1)).alias("n"), F.collect_list("post_id").alias("seen"))
+
+    post = F.struct("place", "post_id", "publishDate")
+    recent = placed.filter(F.col("place") <= 2 * length).groupBy("author_id").agg(F.sort_array(F.collect_list(post)).alias("posts"))
+    unseen = F.slice(F.filter("posts", lambda p: ~F.array_contains("seen", p.post_id)), 1, length)
+    few = followed.filter(F.col("n") <= length).join(recent, "author_id").select("user_id", "author_id", unseen.alias("posts"))
+
+    many = seen.groupBy("user_id", "author_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > length)
+    wanted = many.select("user_id", "author_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + length)).alias("place"))
+    fresh = wanted.join(placed, ["author_id", "place"]).join(seen.select("user_id", "post_id"), ["user_id", "post_id"], "left_anti")
+
+    # Posts of one author travel to the user's feed in one row.
+    offered = few.union(fresh.select("user_id", "author_id", F.array(post))).repartition("user_id").select("user_id", "author_id", F.inline("posts")).drop("place")
+    return offered.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*latest))).filter(
         F.col("place") <= length).select("user_id", "place", "post_id", "author_id", "publishDate")
 
 

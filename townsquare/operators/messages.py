@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsquare.operators.cleaning import CLEAN_TABLES_SQL
+from townsquare.session import scratch_table
 
 
 def message_form(col: Column) -> Column:
@@ -77,37 +78,28 @@ def near_duplicate_messages(comments: DataFrame, threshold: float = 0.8, bands:
     """Pairs of distinct message forms whose word sets have Jaccard similarity >= threshold.
 
     MinHash signatures of ``bands * rows_per_band`` hashes are built with
-    built-in ``xxhash64`` over exploded words (a grouped minimum per form),
-    forms sharing any band become candidates, and every candidate is verified
-    with its exact Jaccard similarity.  With 20 bands of 5 rows a pair at
-    similarity 0.8 is missed with probability below 0.1%.
+    built-in ``xxhash64`` over each form's words, row by row, so a task holds one
+    form at a time.  Forms sharing any band become candidates, and every
+    candidate is verified with its exact Jaccard similarity.  With 20 bands of 5
+    rows a pair at similarity 0.8 is missed with probability below 0.1%.
     """
-    sets = word_sets(comments).cache()
-    n_hashes = bands * rows_per_band
-    words = sets.select("form", F.explode("words").alias("w"))
-    sig = words.groupBy("form").agg(*[F.min(F.xxhash64(F.lit(i), "w")).alias(f"h{i}") for i in range(n_hashes)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"))
-        for b in range(bands)
-    ])
-    buckets = sig.select("form", F.explode(band_keys).alias("k")).select("form", "k.band", "k.bucket")
-    a = buckets.select(F.col("form").alias("message_a"), "band", "bucket")
-    b = buckets.select(F.col("form").alias("message_b"), "band", "bucket")
-    candidates = (
-        a.join(b, ["band", "bucket"], "inner")
-        .filter(F.col("message_a") < F.col("message_b"))
-        .select("message_a", "message_b")
-        .distinct()
-    )
-    wa = sets.select(F.col("form").alias("message_a"), F.col("words").alias("wa"))
-    wb = sets.select(F.col("form").alias("message_b"), F.col("words").alias("wb"))
-    scored = (
-        candidates.join(wa, "message_a").join(wb, "message_b")
-        .select("message_a", "message_b",
-                (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).alias("similarity"))
-    )
-    return scored.filter(F.col("similarity") >= threshold).select("message_a", "message_b", "similarity")
+    sets = scratch_table(comments.sparkSession, "word-sets", word_sets(comments).withColumn("n", F.monotonically_increasing_id()))
+
+    def least(i: Column) -> Column:
+        return F.array_min(F.transform("words", lambda w: F.xxhash64(i, w)))
+
+    def bucket(band: Column) -> Column:
+        hashes = F.transform(F.sequence(band * rows_per_band, (band + 1) * rows_per_band - 1), least)
+        return F.xxhash64(band, hashes)
+
+    # Forms go by their numbers until candidates are known.
+    buckets = sets.select("n", F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)).alias("bucket"))
+    candidates = buckets.withColumnRenamed("n", "a").join(buckets.withColumnRenamed("n", "b"), "bucket").filter("a < b").select("a", "b").distinct()
+    first, second = (sets.select(F.col("n").alias(n), F.col("form").alias(f"form_{n}"), F.col("words").alias(f"words_{n}")) for n in ("a", "b"))
+    scored = candidates.join(first, "a").join(second, "b").select(
+        F.least("form_a", "form_b").alias("message_a"), F.greatest("form_a", "form_b").alias("message_b"),
+        (F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))).alias("similarity"))
+    return scored.filter(F.col("similarity") >= threshold)
 
 
 def self_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:

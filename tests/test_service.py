@@ -153,6 +153,23 @@ def test_a_stopped_fetch_goes_on_and_asks_for_nothing_twice(spark, tmp_path, mon
     assert all(requests == 2 and known[path] == body for path, requests, _, body in results[0])
 
 
+def test_a_round_looks_up_its_requests_without_shuffling_all_answers(spark, tmp_path):
+    recorded = spark.createDataFrame(answers() + [("r", listing("post", 2, [])[0], 1, 500, "busy", 99)], ANSWERS)
+    source, asked, plans = service.from_recording(recorded), [], []
+
+    def answer(requests):
+        asked.extend(r.path for r in requests.collect())
+        found = source(requests)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    services = recorded.select(F.col("recording_id").alias("service"))
+    assert service.fetch_into(services, answer, str(tmp_path / "store"))
+    assert len(plans) == 2 and all("LeftSemi, BuildRight" in plan for plan in plans)
+    # Ids that are listed twice, or that the service doesn't know, are asked for once; a page without answer lists none.
+    assert sorted(path for path in asked if "page=" not in path) == ["/post/p1", "/post/p2", "/post/p3", "/user/u1", "/user/u2", "/user/u3"]
+
+
 def test_updates_replace_rows_by_id_and_the_rest_stays(spark):
     recorded = spark.createDataFrame(answers(), ANSWERS)
     services = recorded.select(F.col("recording_id").alias("service"))

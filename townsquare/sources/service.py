@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townsquare.session import checkpoint_dir, scratch_path
+from townsquare.session import scratch_path, scratch_table
 from townsquare.sources.pages import MissingPages
 
 #: Entities of the service and the length of their list pages.
@@ -111,16 +111,18 @@ def _listings(stored: DataFrame) -> DataFrame:
 
 
 def _open_requests(services: DataFrame, stored: DataFrame) -> DataFrame:
-    """What to ask for next: pages after the known ones of listings without an end, and details of listed ids."""
+    """What to ask ``services``, each one row, for next: pages after the known ones of listings without an end, and details of listed ids."""
     limits = F.explode(F.create_map(*[F.lit(x) for pair in PAGE_LIMITS.items() for x in pair])).alias("entity", "limit")
-    listings = services.select("service").distinct().select("service", limits).join(_listings(stored), ["service", "entity"], "left")
+    listings = services.select("service", limits).join(_listings(stored), ["service", "entity"], "left")
     known = F.coalesce("known", F.lit(0))
     following = F.sequence(known, known + F.greatest(F.lit(FIRST_PAGES), F.floor(known / 2).cast("int")) - 1)
     pages = listings.filter(F.col("end").isNull()).select("service", "entity", "limit", F.explode(following).alias("page")).select(
         "service", "entity", "page", F.lit(None).cast("string").alias("id"), F.format_string("/%s/?page=%d&limit=%d", "entity", "page", "limit").alias("path"))
-    listed = stored.filter(F.col("entity").isin(*DETAILED) & F.col("ids").isNotNull()).join(_listings(stored), ["service", "entity"]).filter(
-        F.col("end").isNull() | (F.col("page") < F.col("end"))).select("service", "entity", F.explode("ids").alias("id")).distinct()
-    details = listed.join(stored.filter(F.col("id").isNotNull()).select("service", "entity", "id"), ["service", "entity", "id"], "left_anti")
+    # One pass finds the ids that pages list and those that were asked for already.
+    named = stored.filter(F.col("entity").isin(*DETAILED)).join(_listings(stored), ["service", "entity"]).filter(
+        F.col("page").isNull() | F.col("end").isNull() | (F.col("page") < F.col("end"))).select(
+        "service", "entity", F.col("page").isNull().alias("asked"), F.explode(F.when(F.col("page").isNull(), F.array("id")).otherwise(F.col("ids"))).alias("id"))
+    details = named.groupBy("service", "entity", "id").agg(F.bool_or("asked").alias("asked")).filter(~F.col("asked"))
     return pages.unionByName(details.select("service", "entity", F.lit(None).cast("int").alias("page"), "id", F.concat(F.lit("/"), "entity", F.lit("/"), "id").alias("path")))
 
 
@@ -131,11 +133,12 @@ def fetch_into(services: DataFrame, answer: Answer, store: str, most_rounds: int
     ``most_rounds`` rounds, if given.  Returns whether everything has been asked for.
     """
     spark = services.sparkSession
-    checkpoint_dir(spark)
     spark.createDataFrame([], STORED).write.mode("ignore").parquet(store)
+    each = scratch_table(spark, "services", services.select("service").distinct())
     rounds = 0
     while most_rounds is None or rounds < most_rounds:
-        asked = _open_requests(services, spark.read.schema(STORED).parquet(store)).checkpoint()
+        # Stored, so that Spark knows how few requests there are and need not shuffle all that could answer them.
+        asked = scratch_table(spark, "requests", _open_requests(each, spark.read.schema(STORED).parquet(store)))
         if asked.isEmpty():
             return True
         records = F.when(F.col("page").isNotNull(), F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"))

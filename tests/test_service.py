@@ -168,6 +168,8 @@ def test_a_round_looks_up_its_requests_without_shuffling_all_answers(spark, tmp_
     assert len(plans) == 2 and all("LeftSemi, BuildRight" in plan for plan in plans)
     # Ids that are listed twice, or that the service doesn't know, are asked for once; a page without answer lists none.
     assert sorted(path for path in asked if "page=" not in path) == ["/post/p1", "/post/p2", "/post/p3", "/user/u1", "/user/u2", "/user/u3"]
+    # Nor are answers gathered by listing, which would put most of them in one task.
+    assert "hashpartitioning(service" not in service.fetched(spark, str(tmp_path / "store"))._jdf.queryExecution().executedPlan().toString()
 
 
 def test_updates_replace_rows_by_id_and_the_rest_stays(spark):

api_refresh: find where listings end once, without gathering answers by listing

Symptom: finding the end of each listing read the stored answers anew for every use, and looking it up dealt all answers out by service and entity, of which there are few.
Evidence: in incremental_refresh, which fetches the same way, a stage over skewed tables dealt out so had rows in only 3 tasks, the largest with 4204 of 5548.
Fix: the ends are stored as a small table, which Spark broadcasts to the answers where they are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1200 -> 961 s, shuffle 3.76 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.71 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 189 -> 104 MB; at 6 GB of input CPU 2735 -> 2001 s, shuffle 23.46 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 20.91 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 309 -> 309 MB; with hot keys, at 1 GB of input CPU 1151 -> 996 s, shuffle 3.76 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 189 -> 104 MB.

@@ -105,21 +105,26 @@ def over_http(get: Callable[[str, str], tuple[int, str]], tasks: int, attempts:
 
 
 def _listings(stored: DataFrame) -> DataFrame:
-    """Per listing: how many pages have been asked for, and ``end``, the first page that is empty or unknown to the service."""
+    """Per listing: how many pages have been asked for, and ``end``, the first page that is empty or unknown to the service.
+
+    Stored, so that Spark knows how few listings there are and need not gather all answers of a listing in one task to find its end.
+    """
     ends = F.min(F.when((F.col("records") == 0) | (F.col("requests") == 0), F.col("page")))
-    return stored.filter(F.col("page").isNotNull()).groupBy("service", "entity").agg((F.max("page") + 1).alias("known"), ends.alias("end"))
+    listings = stored.filter(F.col("page").isNotNull()).groupBy("service", "entity").agg((F.max("page") + 1).alias("known"), ends.alias("end"))
+    return scratch_table(stored.sparkSession, "listings", listings)
 
 
 def _open_requests(services: DataFrame, stored: DataFrame) -> DataFrame:
     """What to ask ``services``, each one row, for next: pages after the known ones of listings without an end, and details of listed ids."""
     limits = F.explode(F.create_map(*[F.lit(x) for pair in PAGE_LIMITS.items() for x in pair])).alias("entity", "limit")
-    listings = services.select("service", limits).join(_listings(stored), ["service", "entity"], "left")
+    begun = _listings(stored)
+    listings = services.select("service", limits).join(begun, ["service", "entity"], "left")
     known = F.coalesce("known", F.lit(0))
     following = F.sequence(known, known + F.greatest(F.lit(FIRST_PAGES), F.floor(known / 2).cast("int")) - 1)
     pages = listings.filter(F.col("end").isNull()).select("service", "entity", "limit", F.explode(following).alias("page")).select(
         "service", "entity", "page", F.lit(None).cast("string").alias("id"), F.format_string("/%s/?page=%d&limit=%d", "entity", "page", "limit").alias("path"))
     # One pass finds the ids that pages list and those that were asked for already.
-    named = stored.filter(F.col("entity").isin(*DETAILED)).join(_listings(stored), ["service", "entity"]).filter(
+    named = stored.filter(F.col("entity").isin(*DETAILED)).join(begun, ["service", "entity"]).filter(
         F.col("page").isNull() | F.col("end").isNull() | (F.col("page") < F.col("end"))).select(
         "service", "entity", F.col("page").isNull().alias("asked"), F.explode(F.when(F.col("page").isNull(), F.array("id")).otherwise(F.col("ids"))).alias("id"))
     details = named.groupBy("service", "entity", "id").agg(F.bool_or("asked").alias("asked")).filter(~F.col("asked"))

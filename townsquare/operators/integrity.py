@@ -119,14 +119,22 @@ def is_unfit(table: str) -> Column:
     return reduce(or_, [check.isNotNull() for check in limit_checks(table)])
 
 
-def conform_violations(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+def unknown_owner(table: str, unknown: Column) -> Column:
+    """A check like those of :func:`limit_checks`: a row that fits, but whose owner is ``unknown``."""
+    return F.when(unknown & ~is_unfit(table), F.struct(
+        F.lit(None).cast("string").alias("column_name"), F.lit("unknown_owner").alias("problem"),
+        F.lit(None).cast("int").alias("value_length")))
+
+
+def conform_violations(users: DataFrame, posts: DataFrame, comments: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
     """Clean rows whose values do not fit the declared stored column types.
 
     Length counts characters (code points).  Each table is scanned once; the
     checks of one row travel as an array that is exploded only for rows that
-    break something.
+    break something.  ``more`` has a further check for some of the tables.
     """
-    return union_all([_violations(df, table, limit_checks(table)) for table, df in (("users", users), ("posts", posts), ("comments", comments))])
+    further = {table: [check] for table, check in (more or {}).items()}
+    return union_all([_violations(df, table, limit_checks(table) + further.get(table, [])) for table, df in (("users", users), ("posts", posts), ("comments", comments))])
 
 
 def timestamp_parse_rejects(records: Mapping[str, DataFrame]) -> DataFrame:
